@@ -73,6 +73,7 @@ def corpus_duplicates(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def near_duplicate_pairs(spark: SparkSession, tables: str) -> DataFrame:
+    work_dir(spark, "pairs")  # makes sure a checkpoint folder exists
     return similarity.near_duplicate_pairs(_corpus(spark, tables), threshold=0.8)
 
 
