@@ -88,7 +88,7 @@ def heading(text: str | Column) -> Column:
 
 def normalise(text: str | Column) -> Column:
     """Lower-case, collapse whitespace runs to one space, trim the ends."""
-    return F.trim(F.regexp_replace(F.lower(col_of(text)), "\\s+", " "))
+    return F.trim(F.regexp_replace(F.lower(col_of(text)), WHITESPACE_CLASS + "+", " "))
 
 
 def cut(text: str | Column, width: int) -> Column:

@@ -87,3 +87,92 @@ def corpus_csv_export(spark: SparkSession, tables: str) -> DataFrame:
     folder = work_dir(spark, "corpus-csv")
     csv_write(_corpus(spark, tables), folder, mode="overwrite")
     return scan_csv(spark, folder)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each statement reads the tables as views named after them and states what the query
+# of the same name returns; tests compare the two.
+
+# Whitespace characters that separate tokens, as a DuckDB character-class body.
+_WS = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+
+STRIP_NON_ASCII_SQL = """
+SELECT line_no, regexp_replace(text, '[^\\x00-\\x7F]', '', 'g') AS text_ascii FROM news_corpus
+"""
+
+EXTRACT_HEADING_SQL = """
+SELECT line_no,
+       coalesce(nullif(rtrim(regexp_extract(text, '[\\p{L}\\p{N}_][\\p{L}\\p{N}_ ''$+?]*'), ' '), ''), 'NA')
+         AS heading
+FROM news_corpus
+"""
+
+CATEGORY_LOOKUP_SQL = """
+SELECT c.line_no, c.code, s.category FROM news_corpus c LEFT JOIN section_names s ON c.code = s.code
+"""
+
+DESCRIBE_CORPUS_SQL = """
+SELECT 'code' AS column_name, count(code) AS count, avg(code) AS mean, stddev_samp(code) AS stddev,
+       CAST(min(code) AS VARCHAR) AS min, CAST(max(code) AS VARCHAR) AS max FROM news_corpus
+UNION ALL
+SELECT 'heading', count(heading), NULL, NULL, min(heading), max(heading) FROM news_corpus
+UNION ALL
+SELECT 'text', count(text), NULL, NULL, min(text), max(text) FROM news_corpus
+"""
+
+CLASS_COUNTS_SQL = """
+SELECT code, count(*) AS rows FROM news_corpus GROUP BY code
+"""
+
+CORPUS_PREVIEW_SQL = """
+SELECT line_no, code, substring(heading, 1, 20) AS heading, substring(text, 1, 20) AS text
+FROM news_corpus ORDER BY line_no LIMIT 20
+"""
+
+TOKEN_COUNT_SQL = f"""
+WITH t AS (
+  SELECT line_no, lower(text) AS s, rtrim(lower(text), {_WS}) AS r FROM news_corpus WHERE text IS NOT NULL
+)
+SELECT line_no,
+       CAST(CASE WHEN s <> '' AND r = '' THEN 0
+                 ELSE length(r) - length(regexp_replace(r, '[ \\t\\n\\x0B\\f\\r]', '', 'g')) + 1 END AS INTEGER)
+         AS tokens
+FROM t
+"""
+
+TRAIN_TEST_SPLIT_SQL = """
+SELECT line_no, CAST(CAST(('0x' || substr(md5('100:' || text), 1, 8)) AS BIGINT) % 100 AS INTEGER) AS bucket,
+       CASE WHEN CAST(('0x' || substr(md5('100:' || text), 1, 8)) AS BIGINT) % 100 >= 80
+            THEN 'test' ELSE 'train' END AS split
+FROM news_corpus WHERE text IS NOT NULL
+"""
+
+SPLIT_COUNTS_SQL = f"""
+WITH s AS ({TRAIN_TEST_SPLIT_SQL}), r AS (SELECT s.split, c.code, c.text FROM s JOIN news_corpus c USING (line_no))
+SELECT k.split, count(r.split) AS rows, count(r.code) AS labelled, count(DISTINCT r.text) AS distinct_texts
+FROM (VALUES ('train'), ('test')) k(split) LEFT JOIN r ON r.split = k.split GROUP BY k.split
+"""
+
+CORPUS_DUPLICATES_SQL = """
+SELECT min(line_no) AS first_line_no, count(*) AS copies, count(DISTINCT code) AS codes,
+       count(DISTINCT code) > 1 AS conflict
+FROM news_corpus WHERE text IS NOT NULL GROUP BY text HAVING count(*) >= 2
+"""
+
+SPLIT_OVERLAP_REPORT_SQL = f"""
+WITH s AS ({TRAIN_TEST_SPLIT_SQL}),
+r AS (
+  SELECT s.split, trim(regexp_replace(lower(c.text), '[ \\t\\n\\x0B\\f\\r]+', ' ', 'g')) AS norm
+  FROM s JOIN news_corpus c USING (line_no)
+),
+g AS (SELECT norm, count(*) FILTER (WHERE split = 'train') AS tr, count(*) FILTER (WHERE split = 'test') AS te
+      FROM r GROUP BY norm)
+SELECT 'train' AS split, sum(tr) AS rows, count(*) FILTER (WHERE tr > 0) AS distinct_norm,
+       sum(CASE WHEN te > 0 THEN tr ELSE 0 END) AS shared_rows,
+       CASE WHEN sum(tr) > 0 THEN sum(CASE WHEN te > 0 THEN tr ELSE 0 END) / sum(tr) ELSE 0 END AS shared_share
+FROM g
+UNION ALL
+SELECT 'test', sum(te), count(*) FILTER (WHERE te > 0), sum(CASE WHEN tr > 0 THEN te ELSE 0 END),
+       CASE WHEN sum(te) > 0 THEN sum(CASE WHEN tr > 0 THEN te ELSE 0 END) / sum(te) ELSE 0 END
+FROM g
+"""

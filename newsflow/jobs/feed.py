@@ -95,3 +95,112 @@ def article_upsert(spark: SparkSession, tables: str) -> DataFrame:
     pages = _pages(spark, tables)
     articles.article_upsert(spark, pages, folder)
     return articles.article_upsert(spark, pages, folder)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each statement reads the tables as views named after them and states what the query
+# of the same name returns; tests compare the two.
+
+_PAGES = """
+SELECT *, CASE WHEN payload IS NOT NULL AND json_valid(payload) THEN CAST(payload AS JSON) END AS j
+FROM (SELECT DISTINCT * FROM feed_pages)
+"""
+
+_FLAT = f"""
+WITH v AS ({_PAGES}),
+u AS (SELECT *, json_extract(j, '$.response.results') AS res FROM v
+      WHERE http_status = 200 AND json_type(j, '$.response.results') = 'ARRAY'),
+i AS (SELECT page_id, window_id, requested_at, res, unnest(range(CAST(json_array_length(res) AS BIGINT))) AS i FROM u),
+e AS (SELECT page_id, window_id, requested_at, CAST(i AS INTEGER) AS pos,
+             json_extract(res, '$[' || i || ']') AS r FROM i)
+SELECT page_id, window_id, requested_at, pos,
+       CAST(json_extract(r, '$.article_id') AS BIGINT) AS article_id,
+       json_extract_string(r, '$.sectionName') AS section,
+       try_cast(json_extract_string(r, '$.webPublicationDate') AS TIMESTAMPTZ) AS published_at,
+       json_extract_string(r, '$.fields.headline') AS headline,
+       json_extract_string(r, '$.fields.bodyText') AS body,
+       json_type(r, '$.fields') = 'OBJECT' AS has_fields
+FROM e
+"""
+
+FEED_SCAN_SQL = f"""
+WITH v AS ({_PAGES})
+SELECT page_id, window_id, page_no, requested_at, http_status,
+       json_extract_string(j, '$.response.status') AS status,
+       CASE WHEN json_type(j, '$.response.results') = 'ARRAY'
+            THEN CAST(json_array_length(j, '$.response.results') AS INTEGER) END AS n_results,
+       CASE WHEN http_status <> 200 THEN 'http_error' WHEN payload IS NULL THEN 'null_payload'
+            WHEN j IS NULL THEN 'invalid_json'
+            WHEN json_type(j, '$.response.results') IS DISTINCT FROM 'ARRAY' THEN 'no_results' END AS problem
+FROM v
+"""
+
+FEED_FLATTEN_SQL = f"""
+WITH f AS ({_FLAT})
+SELECT page_id, pos, article_id, section, published_at, headline, body FROM f
+"""
+
+COMPOSE_TEXT_SQL = f"""
+WITH f AS ({_FLAT})
+SELECT page_id, pos, concat_ws(' ', headline, body) AS text FROM f
+"""
+
+FIRST_SEEN_CODES_SQL = f"""
+WITH f AS ({_FLAT}),
+r AS (SELECT *, row_number() OVER (PARTITION BY section ORDER BY requested_at, page_id, pos) AS k
+      FROM f WHERE section IS NOT NULL)
+SELECT section, CAST(row_number() OVER (ORDER BY requested_at, page_id, pos) - 1 AS INTEGER) AS code,
+       page_id AS first_page_id, pos AS first_pos
+FROM r WHERE k = 1
+"""
+
+PAGE_SECTION_CODES_SQL = f"""
+WITH f AS ({_FLAT}),
+m AS (SELECT page_id, section, min(pos) AS first_pos FROM f WHERE section IS NOT NULL GROUP BY page_id, section)
+SELECT page_id, section, CAST(dense_rank() OVER (PARTITION BY page_id ORDER BY first_pos) - 1 AS INTEGER) AS code
+FROM m
+"""
+
+DATE_RANGE_FILTER_SQL = f"""
+WITH f AS ({_FLAT})
+SELECT article_id, max(published_at) AS published_at, count(*) AS copies
+FROM f WHERE published_at IS NOT NULL GROUP BY article_id
+HAVING CAST(timezone('UTC', max(published_at)) AS DATE) BETWEEN DATE '{RANGE_FROM}' AND DATE '{RANGE_TO}'
+"""
+
+NEWEST_PER_WINDOW_SQL = f"""
+WITH f AS ({_FLAT}),
+a AS (SELECT article_id, max(published_at) AS published_at FROM f WHERE published_at IS NOT NULL GROUP BY article_id),
+c AS (SELECT w.window_id, w.page_size, a.article_id, a.published_at FROM a JOIN fetch_windows w
+      ON CAST(timezone('UTC', a.published_at) AS DATE) BETWEEN w.from_date AND w.to_date),
+r AS (SELECT *, row_number() OVER (PARTITION BY window_id ORDER BY published_at DESC, article_id) AS rank FROM c)
+SELECT window_id, CAST(rank AS INTEGER) AS rank, article_id, published_at FROM r WHERE rank <= page_size
+"""
+
+ARTICLES_PER_DAY_SECTION_SQL = f"""
+WITH f AS ({_FLAT})
+SELECT CAST(timezone('UTC', published_at) AS DATE) AS day, section, count(DISTINCT article_id) AS articles,
+       count(*) AS rows
+FROM f WHERE published_at IS NOT NULL AND section IS NOT NULL GROUP BY ALL
+"""
+
+FEED_PAGE_AUDIT_SQL = f"""
+WITH s AS ({FEED_SCAN_SQL}),
+f AS ({_FLAT}),
+pg AS (SELECT window_id, count(*) AS pages, count(*) FILTER (WHERE problem IS NULL) AS usable,
+              count(*) FILTER (WHERE problem = 'http_error') AS http_errors,
+              count(*) FILTER (WHERE problem IN ('null_payload', 'invalid_json')) AS invalid_payloads,
+              count(*) FILTER (WHERE problem IS NULL AND n_results = 0) AS empty_pages
+       FROM s GROUP BY window_id),
+rs AS (SELECT f.window_id, count(*) AS results, count(DISTINCT f.article_id) AS articles,
+              count(*) FILTER (WHERE CAST(timezone('UTC', f.published_at) AS DATE) < w.from_date
+                                  OR CAST(timezone('UTC', f.published_at) AS DATE) > w.to_date) AS outside_window
+       FROM f JOIN fetch_windows w ON f.window_id = w.window_id GROUP BY f.window_id),
+ld AS (SELECT window_id, count(*) AS landed FROM feed_pages GROUP BY window_id)
+SELECT w.window_id, coalesce(landed, 0) AS landed, coalesce(pages, 0) AS pages, coalesce(usable, 0) AS usable,
+       coalesce(http_errors, 0) AS http_errors, coalesce(invalid_payloads, 0) AS invalid_payloads,
+       coalesce(empty_pages, 0) AS empty_pages, coalesce(results, 0) AS results,
+       coalesce(articles, 0) AS articles, coalesce(outside_window, 0) AS outside_window
+FROM fetch_windows w LEFT JOIN ld ON ld.window_id = w.window_id LEFT JOIN pg ON pg.window_id = w.window_id
+LEFT JOIN rs ON rs.window_id = w.window_id
+"""
