@@ -84,7 +84,7 @@ def feature_fit(spark: SparkSession, tables: str) -> DataFrame:
     """Fit the unit on train rows, save it with its settings, and summarise every row."""
     t = trained(spark, tables)
     t.bundle.save(work_dir(spark, "features"), overwrite=False)
-    return feat.feature_summary(t.features).select("line_no", "split", "label", "tokens", "buckets", "weight_sum")
+    return t.features.select("line_no", "split", "label", "tokens", "buckets", "weight_sum")
 
 
 def feature_persist(spark: SparkSession, tables: str) -> DataFrame:

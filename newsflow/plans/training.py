@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsflow.operators import metrics as M
-from newsflow.plans.features import FeatureBundle, FeatureSettings, fit_features, labelled_rows
+from newsflow.plans.features import FeatureBundle, FeatureSettings, feature_summary, fit_features, labelled_rows
 from newsflow.plans.models import LRSettings, load_models, lr_train, nb_train, predict, prediction_columns, save_model
 from newsflow.sources.csv import csv_scan
 
@@ -29,7 +29,7 @@ from newsflow.sources.csv import csv_scan
 class TrainedModels:
     bundle: FeatureBundle
     models: dict
-    features: DataFrame  # every labelled row, transformed and persisted
+    features: DataFrame  # every labelled row: features, label and per-row summaries, persisted
 
     @property
     def train(self) -> DataFrame:
@@ -49,7 +49,14 @@ def fit_models(corpus: DataFrame, settings: FeatureSettings = FeatureSettings(),
     """Split, fit the bundle on train rows, then fit the requested models."""
     rows = labelled_rows(corpus, settings).select("line_no", settings.code_col, settings.text_col, "split")
     bundle = fit_features(rows.where(F.col("split") == "train"), settings)
-    features = bundle.transform(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    # Keep only what models, evaluation and reports read; token arrays and raw counts
+    # are reduced to three numbers per row before anything is cached.
+    features = (
+        feature_summary(bundle.transform(rows))
+        .select("line_no", settings.code_col, settings.text_col, "split", "features", "label",
+                "tokens", "buckets", "weight_sum")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     train = features.where(F.col("split") == "train")
     fitted = {}
     if "lr" in models:
@@ -61,24 +68,29 @@ def fit_models(corpus: DataFrame, settings: FeatureSettings = FeatureSettings(),
 
 def scored_rows(trained: TrainedModels, rows: DataFrame | None = None,
                 models: dict | None = None) -> DataFrame:
-    """Long form: one row per (test row, model) with label, prediction, probability, score and codes."""
+    """Long form: one row per (test row, model) with label, prediction, probability, score and codes.
+
+    Every model scores the rows in the same pass; an ``explode`` of per-model structs
+    then lays the results out one row per model.
+    """
     models = models or trained.models
     rows = trained.test if rows is None else rows
     scored = predict(models, rows)
     code = trained.bundle.settings.code_col
-    parts = []
-    for name in models:
-        pred = F.col(f"{name}_prediction")
-        parts.append(scored.select(
-            "line_no", F.lit(name).alias("model"), "text", "label",
+    per_model = F.array(*[
+        F.struct(
+            F.lit(name).alias("model"),
             *prediction_columns(name),
-            F.col(code).alias("true_code"),
-            trained.bundle.code_of(pred).alias("predicted_code"),
-        ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            trained.bundle.code_of(f"{name}_prediction").alias("predicted_code"),
+        )
+        for name in models
+    ])
+    return scored.select(
+        "line_no", "text", "label", F.col(code).alias("true_code"), F.explode(per_model).alias("m")
+    ).select(
+        "line_no", "m.model", "text", "label", "m.prediction", "m.probability", "m.score", "true_code",
+        "m.predicted_code",
+    )
 
 
 def evaluate(scored: DataFrame) -> DataFrame:
