@@ -55,13 +55,18 @@ def tokens(text: str | Column) -> Column:
     semantics of MLlib's ``Tokenizer``): the empty string gives ``[""]`` and text
     made only of whitespace gives ``[]``.  Null stays null.
     """
-    parts = F.split(F.lower(col_of(text)), WHITESPACE_CLASS, -1)
-    # Index of the last non-empty token (0 when there is none).
-    last = F.array_max(
-        F.transform(parts, lambda t, i: F.when(t != "", i + 1).otherwise(F.lit(0)))
+    lowered = F.lower(col_of(text))
+    # Dropping trailing separators first leaves no trailing empty tokens to remove.
+    trimmed = F.regexp_replace(lowered, WHITESPACE_CLASS + "+$", "")
+    only_whitespace = (trimmed == "") & (lowered != "")
+    return F.when(only_whitespace, F.array().cast("array<string>")).otherwise(
+        F.split(trimmed, WHITESPACE_CLASS, -1)
     )
-    only_empty = (F.size(parts) == 1)
-    return F.when(only_empty, parts).otherwise(F.slice(parts, 1, last))
+
+
+def is_stop_word(token: str | Column, stop_words: list[str] | None = None) -> Column:
+    """Whether a single token is a stop word, ignoring case (a hash-set lookup)."""
+    return F.lower(col_of(token)).isin(stop_words or STOP_WORDS)
 
 
 def drop_stop_words(words: str | Column, stop_words: list[str] | None = None) -> Column:

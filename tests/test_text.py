@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from newsflow.functions import text as ft
 
 
-def test_stop_words_are_the_181_english_words():
+def test_stop_words_are_the_181_english_words(spark):
     assert len(ft.STOP_WORDS) == 181
     assert ft.STOP_WORDS == StopWordsRemover.loadDefaultStopWords("english")
 
