@@ -44,8 +44,13 @@ def _problem(http_status: Column, payload: Column, v: Column) -> Column:
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
-    """One row per page_id: a page that landed twice holds identical rows."""
-    return pages.dropDuplicates(["page_id"])
+    """One row per page_id: a page that landed twice holds identical rows.
+
+    Whole-row ``distinct`` is a hash aggregate with map-side de-duplication; keeping
+    one row per page_id with ``first`` would fall back to a sort aggregate over the
+    payloads.
+    """
+    return pages.distinct()
 
 
 def parsed_pages(pages: DataFrame) -> DataFrame:
@@ -79,12 +84,18 @@ def feed_scan(pages: DataFrame) -> DataFrame:
 
 
 def result_rows(pages: DataFrame) -> DataFrame:
-    """One row per result element of a usable page, with page columns and the element ``r``."""
-    p = parsed_pages(pages).where(F.col("problem").isNull())
+    """One row per result element of a usable page, with page columns and the element ``r``.
+
+    ``results`` is null for unusable pages.  Filters that depend on the parsed payload
+    would be pushed below the parse and re-run it once per condition, so the pages are
+    exploded with ``posexplode_outer`` (for which Spark infers no such filter) and only
+    the generator's output is filtered.
+    """
+    p = parsed_pages(pages)
     return p.select(
         "page_id", "window_id", "page_no", "requested_at",
-        F.posexplode("results").alias("pos", "r"),
-    )
+        F.posexplode_outer("results").alias("pos", "r"),
+    ).where(F.col("pos").isNotNull())
 
 
 def publication_time(text: Column) -> Column:
