@@ -127,16 +127,22 @@ class FeatureBundle:
         ``label`` is null.
         """
         self.indexer.setHandleInvalid("keep")
-        out = self.model.transform(df)
+        return self._labels(self.model.transform(df))
+
+    def apply_fitted(self, hashed: DataFrame) -> DataFrame:
+        """IDF and labels only, for rows that already carry ``rawFeatures``."""
+        self.indexer.setHandleInvalid("keep")
+        out = PipelineModel(stages=self.model.stages[3:]).transform(hashed)
+        return self._labels(out)
+
+    def _labels(self, out: DataFrame) -> DataFrame:
         n = len(self.labels)
         if "label_index" in out.columns:
             # A fresh expression drops the indexer's nominal metadata, which would
             # otherwise announce a phantom class for unseen codes.
             label = F.when(F.col("label_index") < n, F.col("label_index")).cast("double")
-            out = out.withColumn("label", label).drop("label_index")
-        else:
-            out = out.withColumn("label", F.lit(None).cast("double"))
-        return out
+            return out.withColumn("label", label).drop("label_index")
+        return out.withColumn("label", F.lit(None).cast("double"))
 
     # -- persistence
     def save(self, path: str, overwrite: bool = False) -> None:
@@ -175,12 +181,16 @@ def bucket_rows(df: DataFrame, vector_col: str, value_name: str, keys: list[str]
     )
 
 
-def feature_summary(features: DataFrame) -> DataFrame:
-    """Adds tokens (filtered length), buckets (positive counts) and weight_sum."""
+def vector_summary(features: DataFrame) -> DataFrame:
+    """Adds buckets (entries of ``rawFeatures`` with a positive count) and weight_sum (of ``features``)."""
     raw = vector_parts("rawFeatures")
     tfidf = vector_parts("features")
     return (
-        features.withColumn("tokens", F.size("filtered").cast("int"))
-        .withColumn("buckets", F.size(F.filter(raw["values"], lambda v: v > 0)).cast("int"))
+        features.withColumn("buckets", F.size(F.filter(raw["values"], lambda v: v > 0)).cast("int"))
         .withColumn("weight_sum", F.aggregate(tfidf["values"], F.lit(0.0), lambda a, v: a + v))
     )
+
+
+def feature_summary(features: DataFrame) -> DataFrame:
+    """Adds tokens (filtered length), buckets (positive counts) and weight_sum."""
+    return vector_summary(features.withColumn("tokens", F.size("filtered").cast("int")))

@@ -16,11 +16,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsflow.operators import metrics as M
-from newsflow.plans.features import FeatureBundle, FeatureSettings, feature_summary, fit_features, labelled_rows
+from newsflow.plans.features import FeatureBundle, FeatureSettings, feature_stages, labelled_rows, vector_summary
 from newsflow.plans.models import LRSettings, load_models, lr_train, nb_train, predict, prediction_columns, save_model
 from newsflow.sources.csv import csv_scan
 
@@ -46,17 +47,35 @@ class TrainedModels:
 def fit_models(corpus: DataFrame, settings: FeatureSettings = FeatureSettings(),
                lr_settings: LRSettings = LRSettings(), smoothing: float = 1.0,
                models: tuple = ("lr", "nb")) -> TrainedModels:
-    """Split, fit the bundle on train rows, then fit the requested models."""
+    """Split, fit the bundle on train rows, then fit the requested models.
+
+    Text is tokenized and hashed once: the hashed rows are persisted, IDF and the label
+    dictionary are fitted on their train subset, and the fitted stages are assembled
+    into the same pipeline a ``Pipeline.fit`` would give, without two more passes of
+    tokenizing over the corpus.
+    """
     rows = labelled_rows(corpus, settings).select("line_no", settings.code_col, settings.text_col, "split")
-    bundle = fit_features(rows.where(F.col("split") == "train"), settings)
-    # Keep only what models, evaluation and reports read; token arrays and raw counts
-    # are reduced to three numbers per row before anything is cached.
+    text_stages = feature_stages(settings)[:3]
+    hashed = (
+        PipelineModel(stages=text_stages).transform(rows)
+        .withColumn("tokens", F.size("filtered").cast("int"))
+        .drop("words", "filtered")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    train_hashed = hashed.where(F.col("split") == "train")
+    idf, indexer = feature_stages(settings)[3:]
+    idf_model = idf.fit(train_hashed)
+    indexer_model = indexer.fit(train_hashed)
+    bundle = FeatureBundle(model=PipelineModel(stages=[*text_stages, idf_model, indexer_model]), settings=settings)
+    # The same bundle applied to the hashed rows: only IDF and labels remain to run.
     features = (
-        feature_summary(bundle.transform(rows))
+        vector_summary(bundle.apply_fitted(hashed))
         .select("line_no", settings.code_col, settings.text_col, "split", "features", "label",
                 "tokens", "buckets", "weight_sum")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    features.count()
+    hashed.unpersist()
     train = features.where(F.col("split") == "train")
     fitted = {}
     if "lr" in models:
