@@ -89,7 +89,7 @@ def corpus_csv_export(spark: SparkSession, tables: str) -> DataFrame:
     return scan_csv(spark, folder)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 # Each statement reads the tables as views named after them and states what the query
 # of the same name returns; tests compare the two.
 

@@ -15,7 +15,7 @@ from newsflow.sources.tables import read_table
 # Publication range of the date-range report: the last fetch window.
 RANGE_FROM = "2018-08-03"
 RANGE_TO = "2019-03-29"
-# Publication range of the scoring feed, as the original scoring producer requested it.
+# Publication range of the scoring feed: the two days the legacy scoring producer requested.
 SCORING_FROM = "2019-01-26"
 SCORING_TO = "2019-01-27"
 
@@ -97,7 +97,7 @@ def article_upsert(spark: SparkSession, tables: str) -> DataFrame:
     return articles.article_upsert(spark, pages, folder)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 # Each statement reads the tables as views named after them and states what the query
 # of the same name returns; tests compare the two.
 

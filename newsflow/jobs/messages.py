@@ -46,7 +46,7 @@ def topic_write(spark: SparkSession, tables: str) -> DataFrame:
     return topics.read_topic(spark, target).select("key", "value", "topic")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 # Each statement reads the tables as views named after them and states what the query
 # of the same name returns; tests compare the two.
 
