@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from newsflow.operators import metrics as M
 from newsflow.plans.features import FeatureBundle, FeatureSettings, feature_stages, labelled_rows, vector_summary
+from newsflow.session import spread
 from newsflow.plans.models import LRSettings, load_models, lr_train, nb_train, predict, prediction_columns, save_model
 from newsflow.sources.csv import csv_scan
 
@@ -54,7 +55,7 @@ def fit_models(corpus: DataFrame, settings: FeatureSettings = FeatureSettings(),
     into the same pipeline a ``Pipeline.fit`` would give, without two more passes of
     tokenizing over the corpus.
     """
-    rows = labelled_rows(corpus, settings).select("line_no", settings.code_col, settings.text_col, "split")
+    rows = spread(labelled_rows(corpus, settings).select("line_no", settings.code_col, settings.text_col, "split"))
     text_stages = feature_stages(settings)[:3]
     hashed = (
         PipelineModel(stages=text_stages).transform(rows)

@@ -54,3 +54,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the shared checkpoint folder for one run of a job."""
     return f"{ensure_checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def spread(df):
+    """``df`` over at least as many partitions as the session has task slots.
+
+    A small or single-file input arrives as one or a few partitions, which leaves all
+    but a few cores idle during CPU-heavy work such as tokenizing or fitting.  Inputs
+    with enough partitions, as any large one has, are returned unchanged.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
