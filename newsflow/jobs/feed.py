@@ -89,6 +89,11 @@ def scoring_feed_publish(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def section_change_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Articles whose section changed between fetches, with the order of their sections."""
+    return feedops.section_changes(_flat(spark, tables, keep=True))
+
+
 def article_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """Merge all landed pages into a fresh article table, then merge them again (a no-op)."""
     folder = work_dir(spark, "articles")

@@ -200,6 +200,20 @@ def top_predictions(spark: SparkSession, tables: str, cls: int = 0, k: int = 10)
                       "prediction", "label")
 
 
+def model_disagreement(spark: SparkSession, tables: str) -> DataFrame:
+    """Test rows on which the two classifiers predict different sections, with who was right."""
+    scored = _scored(spark, tables, ("lr", "nb"))
+    wide = scored.groupBy("line_no", "true_code").agg(
+        F.max(F.when(F.col("model") == "lr", F.col("predicted_code"))).alias("lr_code"),
+        F.max(F.when(F.col("model") == "nb", F.col("predicted_code"))).alias("nb_code"),
+    )
+    return wide.where(F.col("lr_code") != F.col("nb_code")).select(
+        "line_no", "true_code", "lr_code", "nb_code",
+        (F.col("lr_code") == F.col("true_code")).alias("lr_correct"),
+        (F.col("nb_code") == F.col("true_code")).alias("nb_correct"),
+    )
+
+
 def _summary(spark: SparkSession, tables: str, models: tuple = ("nb",)) -> DataFrame:
     return M.summary(M.confusion(_scored(spark, tables, models), ["model"]), ["model"])
 

@@ -54,11 +54,21 @@ def split_bucket(text: str | Column, seed: int = SPLIT_SEED) -> Column:
 
 
 def train_test_split(df: DataFrame, seed: int = SPLIT_SEED, train_percent: int = TRAIN_PERCENT,
-                     text_col: str = "text") -> DataFrame:
-    """Adds ``bucket`` and ``split`` ('train' or 'test') to every row with non-null text."""
+                     text_col: str | None = "text") -> DataFrame:
+    """Adds ``bucket`` and ``split`` ('train' or 'test') to every row with non-null text.
+
+    With ``text_col=None`` the split is per row instead, with a seeded uniform draw
+    (what ``randomSplit`` does): copies of a text may then fall on both sides, and the
+    result depends on how the input is partitioned.
+    """
+    if text_col is None:
+        bucket = F.floor(F.rand(seed) * 100).cast("int")
+        df = df.where(F.col("text").isNotNull())
+    else:
+        bucket = split_bucket(text_col, seed)
+        df = df.where(F.col(text_col).isNotNull())
     return (
-        df.where(F.col(text_col).isNotNull())
-        .withColumn("bucket", split_bucket(text_col, seed))
+        df.withColumn("bucket", bucket)
         .withColumn("split", F.when(F.col("bucket") >= train_percent, "test").otherwise("train"))
     )
 

@@ -71,3 +71,11 @@ def test_bundle_round_trip(spark, scratch):
     b = feat.bucket_rows(loaded.transform(df), "features", "weight", ["line_no"])
     assert sorted(a.collect()) == sorted(b.collect())
     assert loaded.settings == bundle.settings
+
+
+def test_per_row_split_covers_every_row_once(spark, sf001):
+    corpus = spark.read.parquet(f"{sf001}/news_corpus.parquet")
+    rows = feat.train_test_split(corpus, text_col=None)
+    assert rows.count() == corpus.where("text is not null").count()
+    assert rows.select("line_no").distinct().count() == rows.count()
+    assert rows.where("split not in ('train', 'test')").count() == 0

@@ -87,3 +87,20 @@ def test_article_merge_is_idempotent(spark, scratch):
     assert first == again
     a6 = [r for r in first if r.article_id == 6][0]
     assert a6.headline is None and a6.fetches == 1
+
+
+def test_section_changes(spark):
+    from newsflow.operators.feed import section_changes
+
+    # Made-up fetches: article 1 moves from Sport to Books and back; article 2 never moves.
+    rows = [
+        (1, "Sport", T0, 10, 0), (1, "Books", T0 + dt.timedelta(hours=1), 11, 0),
+        (1, "Sport", T0 + dt.timedelta(hours=2), 12, 0), (2, "Food", T0, 10, 1), (2, "Food", T0, 11, 1),
+        (3, None, T0, 10, 2),
+    ]
+    flat = spark.createDataFrame(rows, "article_id long, section string, requested_at timestamp, page_id long, pos int")
+    got = section_changes(flat).collect()
+    assert len(got) == 1
+    r = got[0]
+    assert (r.article_id, r.sections, r.section_order) == (1, 2, ["Sport", "Books"])
+    assert (r.first_fetch, r.last_fetch) == (T0, T0 + dt.timedelta(hours=2))

@@ -68,3 +68,17 @@ def test_lr_probabilities_sum_to_one_and_reload(spark, sf001, scratch):
             assert np.abs(r.a_probability.toArray() - r.b_probability.toArray()).max() == 0.0
     finally:
         t.release()
+
+
+def test_model_disagreement_matches_scores(spark, sf001):
+    from newsflow.jobs import models as jobs
+
+    scored = jobs._scored(spark, sf001, ("lr", "nb")).select("line_no", "model", "true_code", "predicted_code").collect()
+    by_row = {}
+    for r in scored:
+        by_row.setdefault(r.line_no, {})[r.model] = (r.true_code, r.predicted_code)
+    want = {k for k, v in by_row.items() if v["lr"][1] != v["nb"][1]}
+    got = {r.line_no: r for r in jobs.model_disagreement(spark, sf001).collect()}
+    assert set(got) == want
+    for k, r in got.items():
+        assert r.lr_correct == (by_row[k]["lr"][1] == by_row[k]["lr"][0])
