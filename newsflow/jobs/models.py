@@ -58,15 +58,15 @@ def _apply(stages: list, df: DataFrame) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, tables: str) -> DataFrame:
-    return _apply(feat.feature_stages()[:1], _text_rows(spark, tables)).select("line_no", "words")
+    return _apply(feat.text_stages()[:1], _text_rows(spark, tables)).select("line_no", "words")
 
 
 def remove_stop_words(spark: SparkSession, tables: str) -> DataFrame:
-    return _apply(feat.feature_stages()[:2], _text_rows(spark, tables)).select("line_no", "filtered")
+    return _apply(feat.text_stages()[:2], _text_rows(spark, tables)).select("line_no", "filtered")
 
 
 def hashing_tf(spark: SparkSession, tables: str) -> DataFrame:
-    hashed = _apply(feat.feature_stages()[:3], _text_rows(spark, tables))
+    hashed = _apply(feat.text_stages()[:3], _text_rows(spark, tables))
     return feat.bucket_rows(hashed, "rawFeatures", "count", ["line_no"])
 
 
@@ -104,7 +104,7 @@ def vocabulary_counts(spark: SparkSession, tables: str, min_rows: int = 2) -> Da
     The vocabulary has no size cap, so it is joined (shuffled), not broadcast.
     """
     rows = feat.labelled_rows(_corpus(spark, tables))
-    toks = _apply(feat.feature_stages()[:2], rows.select("line_no", "code", "text", "split")).select(
+    toks = _apply(feat.text_stages()[:2], rows.select("line_no", "code", "text", "split")).select(
         "line_no", "split", F.explode(F.filter("filtered", lambda t: t != "")).alias("token")
     )
     counts = toks.groupBy("line_no", "split", "token").agg(F.count(F.lit(1)).cast("double").alias("count"))

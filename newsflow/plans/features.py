@@ -16,7 +16,15 @@ import json
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import HashingTF, IDF, StopWordsRemover, StringIndexer, StringIndexerModel, Tokenizer
+from pyspark.ml.feature import (
+    IDF,
+    HashingTF,
+    SQLTransformer,
+    StopWordsRemover,
+    StringIndexer,
+    StringIndexerModel,
+    Tokenizer,
+)
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +45,8 @@ class FeatureSettings:
     stop_words: list = field(default_factory=lambda: list(STOP_WORDS))
     text_col: str = "text"
     code_col: str = "code"
+    # Delete non-ASCII characters before tokenizing, for training and scoring alike.
+    ascii_only: bool = False
 
 
 # ---------------------------------------------------------------- split
@@ -84,13 +94,27 @@ def labelled_rows(corpus: DataFrame, settings: FeatureSettings = FeatureSettings
 # ---------------------------------------------------------------- pipeline
 
 
-def feature_stages(settings: FeatureSettings = FeatureSettings()) -> list:
-    return [
-        Tokenizer(inputCol=settings.text_col, outputCol="words"),
+def text_stages(settings: FeatureSettings = FeatureSettings()) -> list:
+    """Transformers from text to hashed counts: nothing in them is fitted."""
+    stages = []
+    source = settings.text_col
+    if settings.ascii_only:
+        stages.append(SQLTransformer(
+            statement=f"SELECT *, regexp_replace({source}, '[^\\\\x00-\\\\x7F]', '') AS text_ascii FROM __THIS__"
+        ))
+        source = "text_ascii"
+    return stages + [
+        Tokenizer(inputCol=source, outputCol="words"),
         StopWordsRemover(inputCol="words", outputCol="filtered", stopWords=settings.stop_words,
                          caseSensitive=False, locale="en_US"),
         HashingTF(inputCol="filtered", outputCol="rawFeatures", numFeatures=settings.num_features,
                   binary=False),
+    ]
+
+
+def feature_stages(settings: FeatureSettings = FeatureSettings()) -> list:
+    """Text stages, then the two fitted ones: IDF weights and the label dictionary (always last)."""
+    return text_stages(settings) + [
         IDF(inputCol="rawFeatures", outputCol="features", minDocFreq=settings.min_doc_freq),
         StringIndexer(inputCol=settings.code_col, outputCol="label_index",
                       stringOrderType="frequencyDesc", handleInvalid="error"),
@@ -116,7 +140,7 @@ class FeatureBundle:
 
     @property
     def idf_weights(self) -> list[float]:
-        return list(self.model.stages[3].idf.toArray())
+        return list(self.model.stages[-2].idf.toArray())
 
     def label_table(self, spark: SparkSession) -> DataFrame:
         """``(code int, label double)``: one row per class of the fitted model."""
@@ -142,7 +166,7 @@ class FeatureBundle:
     def apply_fitted(self, hashed: DataFrame) -> DataFrame:
         """IDF and labels only, for rows that already carry ``rawFeatures``."""
         self.indexer.setHandleInvalid("keep")
-        out = PipelineModel(stages=self.model.stages[3:]).transform(hashed)
+        out = PipelineModel(stages=self.model.stages[-2:]).transform(hashed)
         return self._labels(out)
 
     def _labels(self, out: DataFrame) -> DataFrame:

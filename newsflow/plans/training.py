@@ -21,7 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsflow.operators import metrics as M
-from newsflow.plans.features import FeatureBundle, FeatureSettings, feature_stages, labelled_rows, vector_summary
+from newsflow.plans.features import (
+    FeatureBundle,
+    FeatureSettings,
+    feature_stages,
+    labelled_rows,
+    text_stages,
+    vector_summary,
+)
 from newsflow.session import spread
 from newsflow.plans.models import LRSettings, load_models, lr_train, nb_train, predict, prediction_columns, save_model
 from newsflow.sources.csv import csv_scan
@@ -56,18 +63,18 @@ def fit_models(corpus: DataFrame, settings: FeatureSettings = FeatureSettings(),
     tokenizing over the corpus.
     """
     rows = spread(labelled_rows(corpus, settings).select("line_no", settings.code_col, settings.text_col, "split"))
-    text_stages = feature_stages(settings)[:3]
+    stages = text_stages(settings)
     hashed = (
-        PipelineModel(stages=text_stages).transform(rows)
+        PipelineModel(stages=stages).transform(rows)
         .withColumn("tokens", F.size("filtered").cast("int"))
-        .drop("words", "filtered")
+        .drop("words", "filtered", "text_ascii")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     train_hashed = hashed.where(F.col("split") == "train")
-    idf, indexer = feature_stages(settings)[3:]
+    idf, indexer = feature_stages(settings)[-2:]
     idf_model = idf.fit(train_hashed)
     indexer_model = indexer.fit(train_hashed)
-    bundle = FeatureBundle(model=PipelineModel(stages=[*text_stages, idf_model, indexer_model]), settings=settings)
+    bundle = FeatureBundle(model=PipelineModel(stages=[*stages, idf_model, indexer_model]), settings=settings)
     # The same bundle applied to the hashed rows: only IDF and labels remain to run.
     features = (
         vector_summary(bundle.apply_fitted(hashed))

@@ -79,3 +79,21 @@ def test_per_row_split_covers_every_row_once(spark, sf001):
     assert rows.count() == corpus.where("text is not null").count()
     assert rows.select("line_no").distinct().count() == rows.count()
     assert rows.where("split not in ('train', 'test')").count() == 0
+
+
+def test_ascii_only_bundle_strips_before_tokenizing(spark, scratch):
+    settings = feat.FeatureSettings(ascii_only=True)
+    df = spark.createDataFrame([(1, 1, "Café news", "train"), (2, 2, "caf news", "train")],
+                               "line_no long, code int, text string, split string")
+    bundle = feat.fit_features(df, settings)
+    rows = feat.bucket_rows(bundle.transform(df), "rawFeatures", "count", ["line_no"]).collect()
+    per_line = {}
+    for r in rows:
+        per_line.setdefault(r.line_no, set()).add(r.bucket)
+    assert per_line[1] == per_line[2]
+    path = f"{scratch}/ascii-bundle"
+    bundle.save(path)
+    loaded = feat.FeatureBundle.load(spark, path)
+    assert loaded.settings.ascii_only
+    again = feat.bucket_rows(loaded.transform(df), "rawFeatures", "count", ["line_no"]).collect()
+    assert sorted(again) == sorted(rows)
