@@ -271,3 +271,188 @@ def metrics_log(spark: SparkSession, tables: str) -> DataFrame:
     for i, run_id in enumerate(("run-1", "run-2")):
         training.train_classifiers(spark, corpus, f"{work}/models", run_id, log_path=log, overwrite=i > 0)
     return training.read_metrics_log(spark, log)
+
+
+# ---------------------------------------------------------------- expected results as DuckDB SQL
+# Each statement reads the tables as views named after them and states what the query
+# of the same name returns, from text to naive Bayes scores, with no Spark involved;
+# tests compare the two.  Buckets are computed with MurmurHash3 x86-32 (seed 42) over
+# each token's UTF-8 bytes, folded 32-bit word by word.
+
+_STOP_LIST = ", ".join("'" + w.replace("'", "''") + "'" for w in feat.STOP_WORDS)
+_M32 = "4294967296"
+
+
+def _mixk(k: str) -> str:
+    """One 32-bit block scrambled: multiply, rotate left 15, multiply (all modulo 2^32)."""
+    k1 = f"(({k}) * 3432918353) % {_M32}"
+    k2 = f"((({k1}) << 15) | (({k1}) >> 17)) & 4294967295"
+    return f"(({k2}) * 461845907) % {_M32}"
+
+
+_WORD = "CAST('0x' || substr(h, 8*i+7, 2) || substr(h, 8*i+5, 2) || substr(h, 8*i+3, 2) || substr(h, 8*i+1, 2) AS UBIGINT)"
+
+_TOKENS = f"""
+low AS (SELECT line_no, code, split, lower(text) AS s,
+               regexp_replace(lower(text), '[ \\t\\n\\x0B\\f\\r]+$', '') AS r FROM rows),
+tok AS (SELECT line_no, code, split,
+               CASE WHEN r = '' AND s <> '' THEN CAST([] AS VARCHAR[])
+                    ELSE string_split_regex(r, '[ \\t\\n\\x0B\\f\\r]') END AS words FROM low),
+filt AS (SELECT line_no, code, split, list_filter(words, lambda t: t NOT IN ({_STOP_LIST})) AS filtered FROM tok),
+cnt AS (SELECT line_no, code, split, t, count(*) AS n
+        FROM (SELECT line_no, code, split, unnest(filtered) AS t FROM filt) GROUP BY ALL),
+hx AS (SELECT t, hex(encode(t)) AS h, octet_length(encode(t)) AS len FROM (SELECT DISTINCT t FROM cnt)),
+blk AS (SELECT t, h, len,
+               list_reduce(list_transform(range(len // 4), lambda i: {_mixk(_WORD)}),
+                           lambda a, k: ((((xor(a, k) << 13) | (xor(a, k) >> 19)) & 4294967295) * 5 + 3864292196)
+                                        % {_M32},
+                           CAST(42 AS UBIGINT)) AS hb,
+               8 * (len // 4) + 1 AS p, len % 4 AS rem
+        FROM hx),
+tl AS (SELECT t, len, CASE WHEN rem = 0 THEN hb ELSE xor(hb, {_mixk('''CASE rem
+                 WHEN 1 THEN CAST('0x' || substr(h, p, 2) AS UBIGINT)
+                 WHEN 2 THEN CAST('0x' || substr(h, p + 2, 2) || substr(h, p, 2) AS UBIGINT)
+                 ELSE CAST('0x' || substr(h, p + 4, 2) || substr(h, p + 2, 2) || substr(h, p, 2) AS UBIGINT) END''')}) END
+              AS ht FROM blk),
+f1 AS (SELECT t, xor(ht, CAST(len AS UBIGINT)) AS x FROM tl),
+f2 AS (SELECT t, (xor(x, x >> 16) * 2246822507) % {_M32} AS x FROM f1),
+f3 AS (SELECT t, (xor(x, x >> 13) * 3266489909) % {_M32} AS x FROM f2),
+f4 AS (SELECT t, xor(x, x >> 16) AS x FROM f3),
+bk AS (SELECT t, CAST(((CASE WHEN x >= 2147483648 THEN CAST(x AS BIGINT) - 4294967296 ELSE CAST(x AS BIGINT) END)
+                        % 3000 + 3000) % 3000 AS INTEGER) AS bucket FROM f4),
+bc AS (SELECT c.line_no, c.code, c.split, b.bucket, CAST(sum(c.n) AS DOUBLE) AS count
+       FROM cnt c JOIN bk b ON c.t = b.t GROUP BY ALL)
+"""
+
+_SPLIT = ("CASE WHEN CAST(('0x' || substr(md5('100:' || text), 1, 8)) AS BIGINT) % 100 >= 80 "
+          "THEN 'test' ELSE 'train' END")
+
+_FEATURES = f"""
+rows AS (SELECT line_no, code, text, {_SPLIT} AS split FROM news_corpus WHERE code IS NOT NULL AND text IS NOT NULL),
+{_TOKENS},
+n_train AS (SELECT count(*) AS n FROM rows WHERE split = 'train'),
+dfreq AS (SELECT bucket, count(*) AS df FROM bc WHERE split = 'train' AND count > 0 GROUP BY bucket),
+tfidf AS (SELECT bc.line_no, bc.code, bc.split, bc.bucket,
+                 bc.count * ln((n_train.n + 1.0) / (coalesce(dfreq.df, 0) + 1.0)) AS weight
+          FROM bc CROSS JOIN n_train LEFT JOIN dfreq ON bc.bucket = dfreq.bucket),
+labels AS (SELECT code, rows, CAST(row_number() OVER (ORDER BY rows DESC, CAST(code AS VARCHAR)) - 1 AS DOUBLE) AS label
+           FROM (SELECT code, count(*) AS rows FROM rows WHERE split = 'train' GROUP BY code))
+"""
+
+_NB = f"""
+WITH {_FEATURES},
+k AS (SELECT count(*) AS k FROM labels),
+prior AS (SELECT l.label, ln((l.rows + 1.0) / (n_train.n + k.k)) AS lp FROM labels l CROSS JOIN n_train CROSS JOIN k),
+s AS (SELECT l.label, t.bucket, sum(t.weight) AS s FROM tfidf t JOIN labels l ON t.code = l.code
+      WHERE t.split = 'train' GROUP BY ALL),
+tot AS (SELECT l.label, coalesce(sum(s.s), 0) AS total FROM labels l LEFT JOIN s ON l.label = s.label GROUP BY l.label),
+test AS (SELECT line_no, code FROM rows WHERE split = 'test'),
+pairs AS (SELECT test.line_no, test.code, p.label, p.lp FROM test CROSS JOIN prior p),
+contrib AS (SELECT t.line_no, tot.label, sum(t.weight * ln((coalesce(s.s, 0) + 1.0) / (tot.total + 3000.0))) AS c
+            FROM tfidf t CROSS JOIN tot LEFT JOIN s ON s.label = tot.label AND s.bucket = t.bucket
+            WHERE t.split = 'test' GROUP BY ALL),
+scores AS (SELECT pairs.line_no, pairs.code, pairs.label, pairs.lp + coalesce(contrib.c, 0) AS score
+           FROM pairs LEFT JOIN contrib ON pairs.line_no = contrib.line_no AND pairs.label = contrib.label),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY line_no ORDER BY score DESC, label) AS r,
+                  max(score) OVER (PARTITION BY line_no) AS top FROM scores),
+norm AS (SELECT line_no, sum(exp(score - top)) AS z FROM ranked GROUP BY line_no),
+nb AS (SELECT r.line_no, r.code AS true_code, l.label, r.label AS prediction, r.score, 1.0 / n.z AS probability,
+              pl.code AS predicted_code
+       FROM ranked r JOIN norm n ON r.line_no = n.line_no LEFT JOIN labels l ON r.code = l.code
+       JOIN labels pl ON r.label = pl.label
+       WHERE r.r = 1),
+cls0 AS (SELECT r.line_no, exp(r.score - r.top) / n.z AS p0 FROM ranked r JOIN norm n ON r.line_no = n.line_no
+         WHERE r.label = 0)
+"""
+
+NB_PREDICT_SQL = _NB + "SELECT line_no, label, prediction, score, probability FROM nb"
+
+DECODE_PREDICTIONS_SQL = _NB + """
+SELECT nb.line_no, nb.true_code, nb.predicted_code, a.category AS true_category, b.category AS predicted_category
+FROM nb LEFT JOIN section_names a ON nb.true_code = a.code LEFT JOIN section_names b ON nb.predicted_code = b.code
+"""
+
+CONFUSION_MATRIX_SQL = _NB + """
+SELECT true_code, predicted_code, count(*) AS rows FROM nb GROUP BY ALL
+"""
+
+ACCURACY_ERROR_SQL = _NB + """
+SELECT 'nb' AS model, count(*) AS rows, count(*) FILTER (WHERE predicted_code = true_code) AS correct,
+       count(*) FILTER (WHERE predicted_code = true_code) / count(*) AS accuracy,
+       1 - count(*) FILTER (WHERE predicted_code = true_code) / count(*) AS error
+FROM nb
+"""
+
+_CLASSES = """,
+sup AS (SELECT true_code AS code, count(*) AS support, count(*) FILTER (WHERE predicted_code = true_code) AS tp
+        FROM nb GROUP BY true_code),
+pred AS (SELECT predicted_code AS code, count(*) AS predicted FROM nb GROUP BY predicted_code),
+cls AS (SELECT coalesce(sup.code, pred.code) AS code, coalesce(support, 0) AS support,
+               coalesce(predicted, 0) AS predicted, coalesce(tp, 0) AS tp
+        FROM sup FULL OUTER JOIN pred ON sup.code = pred.code),
+prf AS (SELECT *, CASE WHEN predicted > 0 THEN tp / predicted ELSE 0 END AS precision,
+               CASE WHEN support > 0 THEN tp / support ELSE 0 END AS recall FROM cls),
+prf1 AS (SELECT *, CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0 END
+                   AS f1 FROM prf)
+"""
+
+WEIGHTED_PRECISION_SQL = _NB + _CLASSES + """
+SELECT 'nb' AS model, sum(precision * support) / sum(support) AS value FROM prf1
+"""
+
+WEIGHTED_RECALL_SQL = _NB + _CLASSES + """
+SELECT 'nb' AS model, sum(recall * support) / sum(support) AS value FROM prf1
+"""
+
+WEIGHTED_F1_SQL = _NB + _CLASSES + """
+SELECT 'nb' AS model, sum(f1 * support) / sum(support) AS value FROM prf1
+"""
+
+PER_CLASS_REPORT_SQL = _NB + _CLASSES + """
+SELECT prf1.code, s.category, support, predicted, tp, precision, recall, f1
+FROM prf1 LEFT JOIN section_names s ON prf1.code = s.code
+"""
+
+TOP_PREDICTIONS_SQL = _NB + """
+SELECT CAST(row_number() OVER (ORDER BY round(c.p0, 6) DESC, nb.line_no) AS INTEGER) AS rank, nb.line_no,
+       round(c.p0, 6) AS probability, nb.prediction, nb.label
+FROM nb JOIN cls0 c ON nb.line_no = c.line_no
+ORDER BY round(c.p0, 6) DESC, nb.line_no LIMIT 10
+"""
+
+FILTER_PREDICTED_SQL = _NB + """
+SELECT nb.line_no, r.text, nb.label, nb.prediction, c.p0 AS probability
+FROM nb JOIN cls0 c ON nb.line_no = c.line_no JOIN rows r ON nb.line_no = r.line_no
+WHERE nb.prediction = 0
+"""
+
+INDEX_LABELS_SQL = f"WITH {_FEATURES} SELECT code, rows, label FROM labels"
+
+TF_IDF_SQL = f"WITH {_FEATURES} SELECT line_no, bucket, weight FROM tfidf"
+
+FEATURE_FIT_SQL = f"""
+WITH {_FEATURES}
+SELECT r.line_no, r.split, l.label, CAST(len(f.filtered) AS INTEGER) AS tokens,
+       CAST(count(t.bucket) AS INTEGER) AS buckets, coalesce(sum(t.weight), 0.0) AS weight_sum
+FROM rows r JOIN filt f ON r.line_no = f.line_no LEFT JOIN labels l ON r.code = l.code
+LEFT JOIN tfidf t ON r.line_no = t.line_no
+GROUP BY r.line_no, r.split, l.label, len(f.filtered)
+"""
+
+HASHING_TF_SQL = f"""
+WITH rows AS (SELECT line_no, code, text, 'all' AS split FROM news_corpus WHERE text IS NOT NULL),
+{_TOKENS}
+SELECT line_no, bucket, count FROM bc
+"""
+
+TOKENIZE_SQL = """
+WITH rows AS (SELECT line_no, code, text, 'all' AS split FROM news_corpus WHERE text IS NOT NULL),
+""" + _TOKENS.split("filt AS")[0].rstrip().rstrip(",") + """
+SELECT line_no, words FROM tok
+"""
+
+REMOVE_STOP_WORDS_SQL = """
+WITH rows AS (SELECT line_no, code, text, 'all' AS split FROM news_corpus WHERE text IS NOT NULL),
+""" + _TOKENS.split("cnt AS")[0].rstrip().rstrip(",") + """
+SELECT line_no, filtered FROM filt
+"""
