@@ -176,3 +176,7 @@ SELECT 'test', sum(te), count(*) FILTER (WHERE te > 0), sum(CASE WHEN tr > 0 THE
        CASE WHEN sum(te) > 0 THEN sum(CASE WHEN tr > 0 THEN te ELSE 0 END) / sum(te) ELSE 0 END
 FROM g
 """
+
+CORPUS_CSV_EXPORT_SQL = """
+SELECT code, heading, text FROM news_corpus
+"""

@@ -209,3 +209,49 @@ SELECT w.window_id, coalesce(landed, 0) AS landed, coalesce(pages, 0) AS pages,
 FROM fetch_windows w LEFT JOIN ld ON ld.window_id = w.window_id LEFT JOIN pg ON pg.window_id = w.window_id
 LEFT JOIN rs ON rs.window_id = w.window_id
 """
+
+_CANDIDATES = f"""
+f AS ({_FLAT}),
+c AS (SELECT * FROM f WHERE section IS NOT NULL AND has_fields),
+fr AS (SELECT *, row_number() OVER (PARTITION BY section ORDER BY requested_at, page_id, pos) AS k FROM c),
+d AS (SELECT section, CAST(row_number() OVER (ORDER BY requested_at, page_id, pos) - 1 AS INTEGER) AS code
+      FROM fr WHERE k = 1)
+"""
+
+FEED_INGEST_SQL = f"""
+WITH {_CANDIDATES}
+SELECT c.page_id, c.pos, c.article_id, c.section, d.code, encode(CAST(c.article_id AS VARCHAR)) AS key,
+       encode(CAST(d.code AS VARCHAR) || '||' || concat_ws(' ', c.headline, c.body)) AS value
+FROM c JOIN d ON c.section = d.section
+"""
+
+SCORING_FEED_PUBLISH_SQL = f"""
+WITH {_CANDIDATES},
+l AS (SELECT *, row_number() OVER (PARTITION BY article_id ORDER BY requested_at DESC, page_id DESC, pos) AS k,
+             max(published_at) OVER (PARTITION BY article_id) AS pub FROM c),
+kept AS (SELECT * FROM l WHERE k = 1
+           AND CAST(timezone('UTC', pub) AS DATE) BETWEEN DATE '{SCORING_FROM}' AND DATE '{SCORING_TO}'
+         ORDER BY pub DESC, article_id LIMIT 200)
+SELECT kept.article_id, kept.pub AS published_at, d.code, encode(CAST(kept.article_id AS VARCHAR)) AS key,
+       encode(coalesce(CAST(d.code AS VARCHAR), '') || '||' || concat_ws(' ', kept.headline, kept.body)) AS value
+FROM kept LEFT JOIN d ON kept.section = d.section
+"""
+
+ARTICLE_UPSERT_SQL = f"""
+WITH f AS ({_FLAT}),
+l AS (SELECT *, row_number() OVER (PARTITION BY article_id ORDER BY requested_at DESC, page_id DESC, pos DESC) AS k,
+             min(requested_at) OVER (PARTITION BY article_id) AS first_seen,
+             max(requested_at) OVER (PARTITION BY article_id) AS last_seen,
+             count(*) OVER (PARTITION BY article_id) AS fetches FROM f)
+SELECT article_id, section, published_at, headline, body, first_seen, last_seen, fetches FROM l WHERE k = 1
+"""
+
+SECTION_CHANGE_REPORT_SQL = f"""
+WITH f AS ({_FLAT}),
+s AS (SELECT article_id, section, min({{'r': requested_at, 'p': page_id, 'o': pos}}) AS first,
+             max(requested_at) AS last
+      FROM f WHERE section IS NOT NULL GROUP BY article_id, section)
+SELECT article_id, count(*) AS sections, list(section ORDER BY first) AS section_order,
+       min(first.r) AS first_fetch, max(last) AS last_fetch
+FROM s GROUP BY article_id HAVING count(*) > 1
+"""

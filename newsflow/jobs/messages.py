@@ -50,7 +50,7 @@ def topic_write(spark: SparkSession, tables: str) -> DataFrame:
 # Each statement reads the tables as views named after them and states what the query
 # of the same name returns; tests compare the two.
 
-_DECODED = """
+DECODED_RECORDS_SQL = """
 WITH v AS (SELECT topic, topic_partition, record_offset, key, value, record_time,
                   try(decode(value)) AS s FROM messages),
 p AS (SELECT *, instr(s, '||') AS pos FROM v),
@@ -70,12 +70,12 @@ FROM c
 """
 
 DECODE_MESSAGES_SQL = f"""
-WITH x AS ({_DECODED})
+WITH x AS ({DECODED_RECORDS_SQL})
 SELECT topic, topic_partition, record_offset, code, text, problem FROM x
 """
 
 CLEAN_CODES_SQL = f"""
-WITH x AS ({_DECODED})
+WITH x AS ({DECODED_RECORDS_SQL})
 SELECT topic, topic_partition, record_offset, raw_code,
        CASE WHEN regexp_replace(raw_code, '[^0-9]', '', 'g') <> ''
             THEN try_cast(regexp_replace(raw_code, '[^0-9]', '', 'g') AS INTEGER) END AS code
@@ -89,7 +89,7 @@ FROM news_corpus WHERE text IS NOT NULL
 """
 
 MESSAGE_QUALITY_REPORT_SQL = f"""
-WITH x AS ({_DECODED})
+WITH x AS ({DECODED_RECORDS_SQL})
 SELECT topic, coalesce(problem, 'ok') AS problem, count(*) AS records, count(*) FILTER (WHERE key IS NULL) AS null_keys,
        count(DISTINCT value) AS distinct_values, min(record_time) AS first_time, max(record_time) AS last_time
 FROM x GROUP BY topic, coalesce(problem, 'ok')
@@ -108,7 +108,7 @@ FROM h WHERE high_time > record_time
 """
 
 SECTION_DRIFT_SQL = f"""
-WITH x AS ({_DECODED}),
+WITH x AS ({DECODED_RECORDS_SQL}),
 c AS (SELECT code, count(*) AS n FROM news_corpus WHERE code IS NOT NULL GROUP BY code),
 s AS (SELECT code, count(*) AS n FROM x WHERE topic = 'news-score' AND problem IS NULL GROUP BY code),
 j AS (SELECT coalesce(c.code, s.code) AS code, coalesce(c.n, 0) AS cn, coalesce(s.n, 0) AS sn
@@ -117,3 +117,9 @@ SELECT code, cn / sum(cn) OVER () AS corpus_share, sn / sum(sn) OVER () AS strea
        sn / sum(sn) OVER () - cn / sum(cn) OVER () AS delta
 FROM j
 """
+
+TOPIC_WRITE_SQL = """
+SELECT encode(CAST(line_no AS VARCHAR)) AS key, encode(coalesce(CAST(code AS VARCHAR), '') || '||' || text) AS value,
+       'corpus' AS topic
+FROM news_corpus WHERE text IS NOT NULL
+"""

@@ -327,8 +327,14 @@ bc AS (SELECT c.line_no, c.code, c.split, b.bucket, CAST(sum(c.n) AS DOUBLE) AS
 _SPLIT = ("CASE WHEN CAST(('0x' || substr(md5('100:' || text), 1, 8)) AS BIGINT) % 100 >= 80 "
           "THEN 'test' ELSE 'train' END")
 
-_FEATURES = f"""
-rows AS (SELECT line_no, code, text, {_SPLIT} AS split FROM news_corpus WHERE code IS NOT NULL AND text IS NOT NULL),
+CORPUS_ROWS_SQL = (f"SELECT line_no, code, text, {_SPLIT} AS split FROM news_corpus "
+                "WHERE code IS NOT NULL AND text IS NOT NULL")
+
+
+def features_sql(rows_sql: str = CORPUS_ROWS_SQL) -> str:
+    """CTEs from ``rows (line_no, code, text, split)`` to TF-IDF weights and labels fitted on 'train' rows."""
+    return f"""
+rows AS ({rows_sql}),
 {_TOKENS},
 n_train AS (SELECT count(*) AS n FROM rows WHERE split = 'train'),
 dfreq AS (SELECT bucket, count(*) AS df FROM bc WHERE split = 'train' AND count > 0 GROUP BY bucket),
@@ -339,18 +345,24 @@ labels AS (SELECT code, rows, CAST(row_number() OVER (ORDER BY rows DESC, CAST(c
            FROM (SELECT code, count(*) AS rows FROM rows WHERE split = 'train' GROUP BY code))
 """
 
-_NB = f"""
-WITH {_FEATURES},
+
+_FEATURES = features_sql()
+
+
+def nb_sql(rows_sql: str = CORPUS_ROWS_SQL, scored: str = "test") -> str:
+    """WITH clause ending in ``nb``: naive Bayes fitted on 'train' rows, scoring rows of split ``scored``."""
+    return f"""
+WITH {features_sql(rows_sql)},
 k AS (SELECT count(*) AS k FROM labels),
 prior AS (SELECT l.label, ln((l.rows + 1.0) / (n_train.n + k.k)) AS lp FROM labels l CROSS JOIN n_train CROSS JOIN k),
 s AS (SELECT l.label, t.bucket, sum(t.weight) AS s FROM tfidf t JOIN labels l ON t.code = l.code
       WHERE t.split = 'train' GROUP BY ALL),
 tot AS (SELECT l.label, coalesce(sum(s.s), 0) AS total FROM labels l LEFT JOIN s ON l.label = s.label GROUP BY l.label),
-test AS (SELECT line_no, code FROM rows WHERE split = 'test'),
+test AS (SELECT line_no, code FROM rows WHERE split = '{scored}'),
 pairs AS (SELECT test.line_no, test.code, p.label, p.lp FROM test CROSS JOIN prior p),
 contrib AS (SELECT t.line_no, tot.label, sum(t.weight * ln((coalesce(s.s, 0) + 1.0) / (tot.total + 3000.0))) AS c
             FROM tfidf t CROSS JOIN tot LEFT JOIN s ON s.label = tot.label AND s.bucket = t.bucket
-            WHERE t.split = 'test' GROUP BY ALL),
+            WHERE t.split = '{scored}' GROUP BY ALL),
 scores AS (SELECT pairs.line_no, pairs.code, pairs.label, pairs.lp + coalesce(contrib.c, 0) AS score
            FROM pairs LEFT JOIN contrib ON pairs.line_no = contrib.line_no AND pairs.label = contrib.label),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY line_no ORDER BY score DESC, label) AS r,
@@ -365,6 +377,9 @@ cls0 AS (SELECT r.line_no, exp(r.score - r.top) / n.z AS p0 FROM ranked r JOIN n
          WHERE r.label = 0)
 """
 
+
+_NB = nb_sql()
+
 NB_PREDICT_SQL = _NB + "SELECT line_no, label, prediction, score, probability FROM nb"
 
 DECODE_PREDICTIONS_SQL = _NB + """
