@@ -223,8 +223,3 @@ def vector_summary(features: DataFrame) -> DataFrame:
         features.withColumn("buckets", F.size(F.filter(raw["values"], lambda v: v > 0)).cast("int"))
         .withColumn("weight_sum", F.aggregate(tfidf["values"], F.lit(0.0), lambda a, v: a + v))
     )
-
-
-def feature_summary(features: DataFrame) -> DataFrame:
-    """Adds tokens (filtered length), buckets (positive counts) and weight_sum."""
-    return vector_summary(features.withColumn("tokens", F.size("filtered").cast("int")))

@@ -178,11 +178,6 @@ def train_classifiers(
     return report_columns(metrics)
 
 
-def training_report(trained: TrainedModels) -> DataFrame:
-    """One row per model: test_rows, correct, accuracy and the weighted metrics."""
-    return report_columns(evaluate(scored_rows(trained)))
-
-
 def report_columns(m: DataFrame) -> DataFrame:
     return m.select(
         "model", F.col("rows").alias("test_rows"), "correct", "accuracy",

@@ -69,3 +69,11 @@ def test_compose_text_leaves_out_null_parts(spark):
     assert got == ["H B", "H", "B", "", " B"]
     fused = [r[0] for r in df.select(ft.compose_text("h", "b", "")).collect()]
     assert fused[0] == "HB"
+
+
+def test_preview_cuts_text_columns_only(spark):
+    from newsflow.operators.profile import preview_stream
+
+    df = spark.createDataFrame([(1, "a" * 30, "é" * 25, None)], "line_no long, heading string, text string, code int")
+    r = preview_stream(df, width=20).first()
+    assert (r.heading, r.text, r.code) == ("a" * 20, "é" * 20, None)
