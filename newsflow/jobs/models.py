@@ -263,6 +263,19 @@ def train_classifiers(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def language_classifiers(spark: SparkSession, tables: str) -> DataFrame:
+    """Both classifiers trained to tell the language of ``documents``, with held-out metrics.
+
+    The same split, features and models as the section classifiers, on another
+    corpus: each document's language plays the part of its section.
+    """
+    docs = read_table(spark, tables, "documents").select(
+        F.col("doc_id").alias("line_no"), F.col("lang").alias("code"), "text"
+    )
+    t = training.fit_models(docs)
+    return training.report_columns(training.evaluate(training.scored_rows(t)))
+
+
 def metrics_log(spark: SparkSession, tables: str) -> DataFrame:
     """Log two runs of the same training into one log table and return the whole log."""
     work = work_dir(spark, "metrics-log")

@@ -147,10 +147,18 @@ class FeatureBundle:
         rows = [(int(c), float(i)) for i, c in enumerate(self.labels)]
         return spark.createDataFrame(rows, "code int, label double")
 
+    def class_table(self, spark: SparkSession) -> DataFrame:
+        """``(class string, label double)`` for any class column."""
+        return spark.createDataFrame([(c, float(i)) for i, c in enumerate(self.labels)], "class string, label double")
+
     def code_of(self, prediction: str | Column) -> Column:
-        """The section code of a predicted label, as a literal lookup (classes are model-sized)."""
+        """The class of a predicted label, as a literal lookup (classes are model-sized).
+
+        Integer section codes come back as int; any other class column as text.
+        """
         p = F.col(prediction) if isinstance(prediction, str) else prediction
-        codes = F.array(*[F.lit(int(c)) for c in self.labels])
+        numeric = all(c.lstrip("-").isdigit() for c in self.labels)
+        codes = F.array(*[F.lit(int(c)) if numeric else F.lit(c) for c in self.labels])
         return F.get(codes, p.cast("int"))
 
     # -- applying

@@ -82,3 +82,10 @@ def test_model_disagreement_matches_scores(spark, sf001):
     assert set(got) == want
     for k, r in got.items():
         assert r.lr_correct == (by_row[k]["lr"][1] == by_row[k]["lr"][0])
+
+
+def test_language_classifiers_on_documents(spark, sf001):
+    from newsflow.jobs import models as jobs
+
+    got = {r.model: (r.test_rows, r.correct) for r in jobs.language_classifiers(spark, sf001).collect()}
+    assert got == {"nb": (198, 191), "lr": (198, 183)}
