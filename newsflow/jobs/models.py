@@ -269,10 +269,13 @@ def language_classifiers(spark: SparkSession, tables: str) -> DataFrame:
     The same split, features and models as the section classifiers, on another
     corpus: each document's language plays the part of its section.
     """
-    docs = read_table(spark, tables, "documents").select(
-        F.col("doc_id").alias("line_no"), F.col("lang").alias("code"), "text"
-    )
-    t = training.fit_models(docs)
+    key = (id(spark.sparkContext), tables.rstrip("/"), "documents")
+    if key not in _TRAINED:
+        docs = read_table(spark, tables, "documents").select(
+            F.col("doc_id").alias("line_no"), F.col("lang").alias("code"), "text"
+        )
+        _TRAINED[key] = training.fit_models(docs)
+    t = _TRAINED[key]
     return training.report_columns(training.evaluate(training.scored_rows(t)))
 
 

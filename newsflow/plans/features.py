@@ -13,7 +13,7 @@ on training rows only; a code never seen in training gets a null label.
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import (
@@ -47,6 +47,8 @@ class FeatureSettings:
     code_col: str = "code"
     # Delete non-ASCII characters before tokenizing, for training and scoring alike.
     ascii_only: bool = False
+    # Spark type of the class column; predicted classes are returned in it.
+    class_type: str = "int"
 
 
 # ---------------------------------------------------------------- split
@@ -154,11 +156,10 @@ class FeatureBundle:
     def code_of(self, prediction: str | Column) -> Column:
         """The class of a predicted label, as a literal lookup (classes are model-sized).
 
-        Integer section codes come back as int; any other class column as text.
+        Classes come back in the type the class column had when the bundle was fitted.
         """
         p = F.col(prediction) if isinstance(prediction, str) else prediction
-        numeric = all(c.lstrip("-").isdigit() for c in self.labels)
-        codes = F.array(*[F.lit(int(c)) if numeric else F.lit(c) for c in self.labels])
+        codes = F.array(*[F.lit(c) for c in self.labels]).cast(f"array<{self.settings.class_type}>")
         return F.get(codes, p.cast("int"))
 
     # -- applying
@@ -205,8 +206,14 @@ class FeatureBundle:
         return cls(model=model, settings=FeatureSettings(**json.loads(raw)))
 
 
+def with_class_type(settings: FeatureSettings, df: DataFrame) -> FeatureSettings:
+    """``settings`` recording the Spark type of ``df``'s class column."""
+    return replace(settings, class_type=dict(df.dtypes)[settings.code_col])
+
+
 def fit_features(train: DataFrame, settings: FeatureSettings = FeatureSettings()) -> FeatureBundle:
     """Fit IDF and the label dictionary on ``train`` (rows with non-null code and text)."""
+    settings = with_class_type(settings, train)
     model = Pipeline(stages=feature_stages(settings)).fit(train)
     return FeatureBundle(model=model, settings=settings)
 

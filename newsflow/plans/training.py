@@ -28,6 +28,7 @@ from newsflow.plans.features import (
     labelled_rows,
     text_stages,
     vector_summary,
+    with_class_type,
 )
 from newsflow.session import spread
 from newsflow.plans.models import LRSettings, load_models, lr_train, nb_train, predict, prediction_columns, save_model
@@ -63,6 +64,7 @@ def fit_models(corpus: DataFrame, settings: FeatureSettings = FeatureSettings(),
     tokenizing over the corpus.
     """
     rows = spread(labelled_rows(corpus, settings).select("line_no", settings.code_col, settings.text_col, "split"))
+    settings = with_class_type(settings, rows)
     stages = text_stages(settings)
     hashed = (
         PipelineModel(stages=stages).transform(rows)
