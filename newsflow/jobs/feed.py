@@ -242,7 +242,7 @@ WITH f AS ({_FLAT}),
 l AS (SELECT *, row_number() OVER (PARTITION BY article_id ORDER BY requested_at DESC, page_id DESC, pos DESC) AS k,
              min(requested_at) OVER (PARTITION BY article_id) AS first_seen,
              max(requested_at) OVER (PARTITION BY article_id) AS last_seen,
-             count(*) OVER (PARTITION BY article_id) AS fetches FROM f)
+             count(*) OVER (PARTITION BY article_id) AS fetches FROM f WHERE article_id IS NOT NULL)
 SELECT article_id, section, published_at, headline, body, first_seen, last_seen, fetches FROM l WHERE k = 1
 """
 
