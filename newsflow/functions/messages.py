@@ -47,7 +47,8 @@ def text_part(text: Column) -> Column:
 def strict_code(raw_code: Column) -> Column:
     """Optionally signed decimal integer with surrounding spaces removed, in int range."""
     trimmed = F.trim(raw_code)
-    return F.when(trimmed.rlike("^[+-]?[0-9]+$"), trimmed.try_cast("int"))
+    # \z, not $: a Java ``$`` would also match before a final line break.
+    return F.when(trimmed.rlike("^[+-]?[0-9]+\\z"), trimmed.try_cast("int"))
 
 
 def digits_code(raw_code: Column) -> Column:

@@ -30,8 +30,8 @@ from newsflow.plans.features import (
     vector_summary,
     with_class_type,
 )
-from newsflow.session import spread
 from newsflow.plans.models import LRSettings, load_models, lr_train, nb_train, predict, prediction_columns, save_model
+from newsflow.session import ensure_checkpoint_dir, spread
 from newsflow.sources.csv import csv_scan
 
 
@@ -173,10 +173,16 @@ def train_classifiers(
     else:
         corpus = spark.read.parquet(corpus_path)
     trained = fit_models(corpus)
-    save_all(trained, model_folder, overwrite=overwrite)
-    metrics = evaluate(scored_rows(trained))
-    if log_path:
-        metrics_log(metrics, run_id, log_path)
+    try:
+        save_all(trained, model_folder, overwrite=overwrite)
+        # The metrics (a few rows) are written to the checkpoint folder so the cached
+        # features can be released before returning.
+        ensure_checkpoint_dir(spark)
+        metrics = evaluate(scored_rows(trained)).checkpoint(eager=True)
+        if log_path:
+            metrics_log(metrics, run_id, log_path)
+    finally:
+        trained.release()
     return report_columns(metrics)
 
 

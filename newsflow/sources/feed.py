@@ -36,7 +36,7 @@ def _results(v: Column) -> Column:
 
 def _problem(http_status: Column, payload: Column, v: Column) -> Column:
     return (
-        F.when(http_status != 200, F.lit(HTTP_ERROR))
+        F.when(http_status.isNull() | (http_status != 200), F.lit(HTTP_ERROR))
         .when(payload.isNull(), F.lit(NULL_PAYLOAD))
         .when(v.isNull(), F.lit(INVALID_JSON))
         .when(_results(v).isNull(), F.lit(NO_RESULTS))

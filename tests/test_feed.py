@@ -104,3 +104,12 @@ def test_section_changes(spark):
     r = got[0]
     assert (r.article_id, r.sections, r.section_order) == (1, 2, ["Sport", "Books"])
     assert (r.first_fetch, r.last_fetch) == (T0, T0 + dt.timedelta(hours=2))
+
+
+def test_page_without_status_is_an_http_error(spark):
+    rows = [(20, 1, 1, T0, None, _page([_result(5, "Sport")]))]
+    df = spark.createDataFrame(
+        rows, "page_id long, window_id int, page_no int, requested_at timestamp, http_status int, payload string"
+    )
+    assert feedsrc.feed_scan(df).first().problem == "http_error"
+    assert feedsrc.feed_flatten(df).count() == 0
