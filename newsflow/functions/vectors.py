@@ -20,8 +20,11 @@ _VECTOR_STRUCT = "v struct<type:tinyint,size:int,indices:array<int>,values:array
 def vector_parts(vector: str | Column) -> Column:
     """The vector as ``struct<type, size, indices, values>``; dense vectors get indices 0..size-1."""
     s = F.from_json(F.to_json(F.struct(col_of(vector).alias("v"))), _VECTOR_STRUCT)["v"]
-    indices = F.when(s["type"] == 1, F.sequence(F.lit(0), s["size"] - 1)).otherwise(s["indices"])
-    return F.struct(s["size"].alias("size"), indices.alias("indices"), s["values"].alias("values"))
+    dense = s["type"] == 1
+    # A dense vector is stored without a size: its length is that of its values.
+    size = F.when(dense, F.size(s["values"])).otherwise(s["size"])
+    indices = F.when(dense, F.sequence(F.lit(0), F.size(s["values"]) - 1)).otherwise(s["indices"])
+    return F.struct(size.alias("size"), indices.alias("indices"), s["values"].alias("values"))
 
 
 def vector_entries(vector: str | Column, index_name: str = "bucket", value_name: str = "value") -> Column:

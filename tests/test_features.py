@@ -97,3 +97,12 @@ def test_ascii_only_bundle_strips_before_tokenizing(spark, scratch):
     assert loaded.settings.ascii_only
     again = feat.bucket_rows(loaded.transform(df), "rawFeatures", "count", ["line_no"]).collect()
     assert sorted(again) == sorted(rows)
+
+
+def test_vector_entries_of_dense_and_sparse_vectors(spark):
+    from pyspark.ml.linalg import Vectors
+
+    df = spark.createDataFrame([(1, Vectors.dense([0.2, 0.0, 0.8])), (2, Vectors.sparse(5, [1, 4], [3.0, 0.0]))],
+                               ["line_no", "v"])
+    got = sorted(tuple(r) for r in feat.bucket_rows(df, "v", "value", ["line_no"]).collect())
+    assert got == [(1, 0, 0.2), (1, 1, 0.0), (1, 2, 0.8), (2, 1, 3.0), (2, 4, 0.0)]
