@@ -105,6 +105,9 @@ def main(argv: list[str] | None = None) -> None:
                                    log_path=args.log, overwrite=args.overwrite).show(truncate=False)
         return
     common = dict(max_per_trigger=args.max_per_trigger, trigger=args.trigger, kafka=kafka)
+    # With Kafka, --source names the topic to subscribe to.
+    if kafka is not None:
+        args.topic = args.source
     if args.command == "archive":
         q = archive.stream_archive(spark, args.source, args.archive, args.checkpoint, topic=args.topic, **common)
     elif args.command == "score":

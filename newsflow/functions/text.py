@@ -57,21 +57,25 @@ def tokens(text: str | Column) -> Column:
     """
     lowered = F.lower(col_of(text))
     # Dropping trailing separators first leaves no trailing empty tokens to remove.
-    trimmed = F.regexp_replace(lowered, WHITESPACE_CLASS + "+$", "")
+    trimmed = F.regexp_replace(lowered, WHITESPACE_CLASS + "+\\z", "")
     only_whitespace = (trimmed == "") & (lowered != "")
     return F.when(only_whitespace, F.array().cast("array<string>")).otherwise(
         F.split(trimmed, WHITESPACE_CLASS, -1)
     )
 
 
+def _lowered(stop_words: list[str] | None) -> list[str]:
+    return [w.lower() for w in (STOP_WORDS if stop_words is None else stop_words)]
+
+
 def is_stop_word(token: str | Column, stop_words: list[str] | None = None) -> Column:
     """Whether a single token is a stop word, ignoring case (a hash-set lookup)."""
-    return F.lower(col_of(token)).isin(stop_words or STOP_WORDS)
+    return F.lower(col_of(token)).isin(_lowered(stop_words))
 
 
 def drop_stop_words(words: str | Column, stop_words: list[str] | None = None) -> Column:
     """Remove whole tokens equal, ignoring case, to a stop word; order is kept."""
-    stop = F.array(*[F.lit(w) for w in (stop_words or STOP_WORDS)])
+    stop = F.array(*[F.lit(w) for w in _lowered(stop_words)]).cast("array<string>")
     return F.filter(col_of(words), lambda t: ~F.array_contains(stop, F.lower(t)))
 
 

@@ -77,3 +77,14 @@ def test_preview_cuts_text_columns_only(spark):
     df = spark.createDataFrame([(1, "a" * 30, "é" * 25, None)], "line_no long, heading string, text string, code int")
     r = preview_stream(df, width=20).first()
     assert (r.heading, r.text, r.code) == ("a" * 20, "é" * 20, None)
+
+
+def test_tokens_keep_unicode_line_separators_as_text(spark):
+    df = spark.createDataFrame([("a \u2028",)], "t string")
+    assert df.select(ft.tokens("t")).first()[0] == ["a", "\u2028"]
+
+
+def test_custom_stop_words_ignore_case(spark):
+    df = spark.createDataFrame([(["Reuters", "news", "REUTERS"],)], "w array<string>")
+    assert df.select(ft.drop_stop_words("w", ["Reuters"])).first()[0] == ["news"]
+    assert df.select(ft.drop_stop_words("w", [])).first()[0] == ["Reuters", "news", "REUTERS"]
