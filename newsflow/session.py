@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -42,12 +42,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The checkpoint folder, set below the session's warehouse folder only when none is configured."""
+    """The checkpoint folder; a local session without one gets a folder below its warehouse."""
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        sc.setCheckpointDir(configured or f"{warehouse}/_checkpoints")
+        if not configured and sc.master.partition("[")[0] == "local":
+            configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        if configured:
+            sc.setCheckpointDir(configured)
     return checkpoint_root(spark)
 
 
@@ -56,6 +58,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{ensure_checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def store(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a fresh shared folder and read back.
+
+    This cuts the lineage, and the rows survive the loss of the executors that made them.
+    """
+    path = f"{work_dir(df.sparkSession, name)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def spread(df):
     """``df`` over at least as many partitions as the session has task slots.
 
