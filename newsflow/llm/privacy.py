@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 #: What is looked for, first match first; Java patterns without groups that capture.
 PATTERNS = {
-    "email": r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
     "token": r"\b(?=[A-Fa-f]*[0-9])(?=[0-9]*[A-Fa-f])[0-9A-Fa-f]{32,128}\b",
     "ip": r"\b(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)\b(?!\.\d)",
     "account": r"\b[A-Z]{2}\d{2}(?: ?\d{4}){3,7}(?: ?\d{1,3})?\b",
@@ -27,6 +27,8 @@ PATTERNS = {
     "name": r"\b(?:Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Señor|Señora|Господин|Госпожа)\b\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+#: What every entity has; texts without it need no closer look.
+HINT = r"@|\d\d|\d\.\d|\b(?:Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Señor|Señora|Господин|Госпожа)\b|[0-9A-Fa-f]{32}"
 FEMALE = r"^(?:Mrs|Ms|Miss|Frau|Madame|Señora|Госпожа)\b"
 SYLLABLES = {
     "latin": ("ba be bi bo da de di do", "ka ke ki ko la le li lo", "ma me mi mo na ne ni no", "ra re ri ro sa se si so"),
@@ -120,7 +122,8 @@ def _permuted_ip(entity: Column, key: str) -> Column:
 
 def entities(docs: DataFrame, text: str = "text") -> DataFrame:
     """``(entity, n)``: the distinct entities of all texts and how often each occurs."""
-    found = docs.select(F.explode(F.regexp_extract_all(F.col(f"`{text}`"), F.lit(ANY), F.lit(0))).alias("entity"))
+    t = F.col(f"`{text}`")
+    found = docs.where(t.rlike(HINT)).select(F.explode(F.regexp_extract_all(t, F.lit(ANY), F.lit(0))).alias("entity"))
     return found.groupBy("entity").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -147,4 +150,4 @@ def replace(docs: DataFrame, key: str, text: str = "text", attempts: int = 8) ->
     between = F.split(t, ANY, -1)
     instead = F.transform(F.regexp_extract_all(t, F.lit(ANY), F.lit(0)), lambda e: surrogate(e, own))
     joined = F.array_join(F.zip_with(between, instead, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    return docs.withColumn(text, F.when(t.rlike(ANY), joined).otherwise(t))
+    return docs.withColumn(text, F.when(t.rlike(HINT), joined).otherwise(t))

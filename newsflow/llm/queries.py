@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsflow.llm import bpe, embeddings, html, packing, privacy, quality, similarity, toxicity
+from newsflow.llm import bpe, embeddings, html, packing, privacy, quality, similarity, toxicity, warc
 from newsflow.sources.tables import read_table
 
 #: Rows with this remainder of crc32(doc_id) by FOLDS are held out of training.
@@ -48,9 +48,8 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def private_data_replaced(spark: SparkSession, tables: str) -> DataFrame:
-    """Every document with surrogates in place of personal data, and how many there were."""
-    docs = read_table(spark, tables, "documents").withColumn("n_entities", F.size(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(privacy.ANY), F.lit(0))))
-    return privacy.replace(docs, key="documents").select("doc_id", "text", "n_entities")
+    """Every document with surrogates in place of personal data."""
+    return privacy.replace(read_table(spark, tables, "documents").select("doc_id", "text"), key="documents")
 
 
 def embedding_duplicates(spark: SparkSession, tables: str) -> DataFrame:
@@ -73,3 +72,13 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents whose four-word shingle sets have a Jaccard index of 0.85 or more."""
     return similarity.similar_groups(read_table(spark, tables, "documents"), width=4, percent=85)
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """What archives of all pages hold when read back; equal payloads are stored once."""
+    page = lambda name: F.regexp_extract(name, r"^<urn:page:(-?\d+)>$", 1).cast("bigint")
+    response = F.col("record_type") == "response"
+    return warc.round_trip(read_table(spark, tables, "pages")).select(
+        page("record_id").alias("page_id"), F.when(response, F.octet_length("payload")).otherwise(F.col("payload_length")).cast("bigint").alias("payload_bytes"),
+        F.when(response, F.sha1("payload")).otherwise(F.col("digest")).alias("payload_digest"), "record_type", page("refers_to").alias("refers_to"),
+    )
