@@ -13,9 +13,13 @@ from newsflow.sources.tables import read_table
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents that pass the current quality policy."""
-    failed = quality.ledger(docs.withColumn("_text", docs["text"]), "_text")
-    return failed.where(quality.passes("v1")).select(docs.columns)
+    """Documents that pass the current quality policy.
+
+    The ledger is stored before it is filtered: a filter on computed columns would have
+    the optimizer evaluate the measurements once more for each of their uses.
+    """
+    ledger = store(quality.ledger(docs.withColumn("_text", docs["text"]), "_text").select(*docs.columns, "failed"), "ledger")
+    return ledger.where(quality.passes("v1")).select(docs.columns)
 
 
 def harmless_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
