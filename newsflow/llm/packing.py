@@ -105,22 +105,16 @@ def plan(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], i
                     return a, b, c
         return None
 
-    rest: Counter[int] = Counter()
     while left:
         first = max(left)
         found = complement(first)
-        if found is None:
-            rest[first] = left.pop(first)
-        else:
-            use((first, *found))
-    left = rest
-    while left:
-        first = max(left)
-        lengths, gap = [first], capacity - first
-        while fitting := [n for n in left if n <= gap and fits(*lengths, n)]:
-            lengths.append(max(fitting))
-            gap -= lengths[-1]
-        use(tuple(lengths))
+        if found is None:  # best fit: the longest piece that the gap takes, again and again
+            lengths, gap = [first], capacity - first
+            while fitting := [n for n in left if n <= gap and fits(*lengths, n)]:
+                lengths.append(max(fitting))
+                gap -= lengths[-1]
+            found = tuple(lengths[1:])
+        use((first, *found))
     return out
 
 
