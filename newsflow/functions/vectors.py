@@ -1,9 +1,8 @@
 """Expressions that read MLlib vectors without leaving the JVM.
 
-An MLlib vector column is stored as ``struct<type, size, indices, values>``.  Spark
-offers no direct accessor for the sparse indices, but ``to_json`` writes that
-struct out, so parsing it back gives the entries as plain arrays.  This keeps
-sparse vectors sparse: a 3,000-bucket vector with 40 entries yields 40 rows when
+An MLlib vector column is stored as ``struct<type, size, indices, values>``, whose
+fields can be read once the column is unwrapped.  This keeps sparse vectors sparse: a
+3,000-bucket vector with 40 entries yields 40 rows when
 exploded, not 3,000.
 """
 
@@ -14,12 +13,9 @@ from pyspark.sql import functions as F
 
 from newsflow.functions.text import col_of
 
-_VECTOR_STRUCT = "v struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
-
-
 def vector_parts(vector: str | Column) -> Column:
     """The vector as ``struct<type, size, indices, values>``; dense vectors get indices 0..size-1."""
-    s = F.from_json(F.to_json(F.struct(col_of(vector).alias("v"))), _VECTOR_STRUCT)["v"]
+    s = F.unwrap_udt(col_of(vector))
     dense = s["type"] == 1
     # A dense vector is stored without a size: its length is that of its values.
     size = F.when(dense, F.size(s["values"])).otherwise(s["size"])

@@ -9,17 +9,20 @@ changes nothing, and a run that dies before its commit leaves the table as it wa
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsflow.operators.feed import article_table, article_versions, merge_articles
 from newsflow.sources import feed as feedsrc
+from newsflow.sources.tables import raise_unless_missing
 
 
 def _latest_version(spark: SparkSession, folder: str) -> int | None:
     try:
         row = spark.read.parquet(f"{folder}/_commits").agg(F.max("version")).first()
-    except Exception:  # no commit yet
+    except AnalysisException as error:  # no commit yet
+        raise_unless_missing(error)
         return None
     return row[0]
 

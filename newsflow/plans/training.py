@@ -31,7 +31,7 @@ from newsflow.plans.features import (
     with_class_type,
 )
 from newsflow.plans.models import LRSettings, load_models, lr_train, nb_train, predict, prediction_columns, save_model
-from newsflow.session import ensure_checkpoint_dir, spread
+from newsflow.session import ensure_checkpoint_dir
 from newsflow.sources.csv import csv_scan
 
 
@@ -63,7 +63,7 @@ def fit_models(corpus: DataFrame, settings: FeatureSettings = FeatureSettings(),
     into the same pipeline a ``Pipeline.fit`` would give, without two more passes of
     tokenizing over the corpus.
     """
-    rows = spread(labelled_rows(corpus, settings).select("line_no", settings.code_col, settings.text_col, "split"))
+    rows = labelled_rows(corpus, settings).select("line_no", settings.code_col, settings.text_col, "split")
     settings = with_class_type(settings, rows)
     stages = text_stages(settings)
     hashed = (
@@ -137,7 +137,7 @@ def metrics_log(metrics: DataFrame, run_id: str, path: str) -> None:
 
 
 def read_metrics_log(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select("run_id", "model", "metric", "value")
+    return spark.read.schema("model string, metric string, value double, run_id string").parquet(path).select("run_id", "model", "metric", "value")
 
 
 def save_all(trained: TrainedModels, model_folder: str, overwrite: bool = False) -> None:

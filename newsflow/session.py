@@ -66,16 +66,3 @@ def store(df: DataFrame, name: str) -> DataFrame:
     path = f"{work_dir(df.sparkSession, name)}/rows"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def spread(df):
-    """``df`` over at least as many partitions as the session has task slots.
-
-    A small or single-file input arrives as one or a few partitions, which leaves all
-    but a few cores idle during CPU-heavy work such as tokenizing or fitting.  Inputs
-    with enough partitions, as any large one has, are returned unchanged.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
