@@ -70,16 +70,20 @@ def parents(said: DataFrame) -> DataFrame:
 
 
 def places(links: DataFrame) -> DataFrame:
-    """``(id, parent, root, steps)``: the first message above each linked one and how far it is."""
-    now = store(links.select("id", "parent", F.col("parent").alias("root"), F.lit(1).cast("bigint").alias("steps")), "places")
-    before, total = None, now.agg(F.sum("steps")).first()[0]
-    while total != before:
-        above = now.select(F.col("id").alias("root"), F.col("root").alias("_root"), F.col("steps").alias("_steps"))
-        now = store(now.join(above, "root", "left").select(
-            "id", "parent", F.coalesce("_root", "root").alias("root"), (F.col("steps") + F.coalesce("_steps", F.lit(0))).alias("steps"),
+    """``(id, parent, root, steps)``: the first message above each linked one and how far it is.
+
+    Each round doubles the steps of those messages that have not reached the first one yet.
+    """
+    under_way = store(links.select("id", "parent", F.col("parent").alias("root"), F.lit(1).cast("bigint").alias("steps"), F.lit(False).alias("done")), "places")
+    done = under_way.where("done")
+    while not under_way.isEmpty():
+        above = done.unionByName(under_way).select(F.col("id").alias("root"), F.col("root").alias("_root"), F.col("steps").alias("_steps"), F.col("done").alias("_done"))
+        further = store(under_way.join(above, "root", "left").select(
+            "id", "parent", F.coalesce("_root", "root").alias("root"),
+            (F.col("steps") + F.coalesce("_steps", F.lit(0))).alias("steps"), F.coalesce("_done", F.lit(True)).alias("done"),
         ), "places")
-        before, total = total, now.agg(F.sum("steps")).first()[0]
-    return now
+        done, under_way = done.unionByName(further.where("done")), further.where("not done")
+    return done.drop("done")
 
 
 def conversations(messages: DataFrame, id: str = "message_id", text: str = "text") -> DataFrame:
