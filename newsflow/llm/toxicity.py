@@ -119,13 +119,17 @@ def _parts(text: str) -> Iterator[str]:
     yield text[at:]
 
 
-def sentences(text: str, longest: int = 16) -> list[list[str]]:
-    """Words of each sentence; sentences without an end are cut after ``longest`` words."""
+def sentences(text: str, known: dict[str, str], longest: int = 16) -> list[list[str]]:
+    """Words of each sentence; sentences without an end are cut after ``longest`` words.
+
+    ``known`` holds each distinct word once, for all texts together.
+    """
     out: list[list[str]] = []
     for line in text.lower().split("\n"):
         now: list[str] = []
         for w in line.split():
-            now.append(w.strip(".,!?#*$%&|"))
+            word = w.strip(".,!?#*$%&|")
+            now.append(known.setdefault(word, word))
             if w[-1] in ".!?" or len(now) == longest:
                 out.append(now)
                 now = []
@@ -135,12 +139,17 @@ def sentences(text: str, longest: int = 16) -> list[list[str]]:
 
 
 def _svm(x: np.ndarray, y: np.ndarray, cost: np.ndarray, ridge: float) -> np.ndarray:
-    """Weights of a squared-hinge support vector machine, by Newton steps."""
+    """Weights of a squared-hinge support vector machine, by Newton steps over blocks of rows."""
     w = np.zeros(x.shape[1])
     for _ in range(12):
-        inside = y * (x @ w) < 1
-        xs, c = x[inside], cost[inside]
-        new = np.linalg.solve((xs * c[:, None]).T @ xs + ridge * np.eye(len(w)), xs.T @ (c * y[inside]))
+        square, target = ridge * np.eye(len(w)), np.zeros(len(w))
+        for at in range(0, len(x), 4096):
+            xs, ys, c = x[at:at + 4096].astype(float), y[at:at + 4096], cost[at:at + 4096]
+            inside = ys * (xs @ w) < 1
+            xs, c = xs[inside], c[inside]
+            square += (xs * c[:, None]).T @ xs
+            target += xs.T @ (c * ys[inside])
+        new = np.linalg.solve(square, target)
         done = np.abs(new - w).max() < 1e-4 * (1 + np.abs(w).max())
         w = new
         if done:
@@ -149,8 +158,8 @@ def _svm(x: np.ndarray, y: np.ndarray, cost: np.ndarray, ridge: float) -> np.nda
 
 
 def _sentence_features(bags: list[list[str]], used: np.ndarray, spread: np.ndarray) -> np.ndarray:
-    """Mean of the words' features for each sentence; few sentences at a time, as their counts are dense."""
-    out = np.zeros((len(bags), spread.shape[1]))
+    """Mean of the words' features for each sentence, and a constant for the bias; few sentences at a time, as their counts are dense."""
+    out = np.full((len(bags), spread.shape[1] + 1), 0.1, np.float32)
     for at in range(0, len(bags), 400):
         part = bags[at:at + 400]
         lengths = np.array([len(b) for b in part])
@@ -159,12 +168,13 @@ def _sentence_features(bags: list[list[str]], used: np.ndarray, spread: np.ndarr
         known = used[column] == codes
         row = np.repeat(np.arange(len(part)), lengths)[words_of[known]]
         counts = np.bincount(row * len(used) + column[known], values[known] / lengths[row], len(part) * len(used))
-        out[at:at + 400] = counts.reshape(len(part), -1) @ spread
+        out[at:at + 400, :-1] = counts.reshape(len(part), -1) @ spread
     return out
 
 
 def _fit_words(texts: list[str], toxic: np.ndarray, landmarks: int, seed: int) -> Model:
-    bags = [sentences(t) for t in texts]
+    known: dict[str, str] = {}
+    bags = [sentences(t, known) for t in texts]
     seen = [Counter(), Counter()]
     for bag, label in zip(bags, toxic, strict=True):
         seen[int(label)].update({w for s in bag for w in s if 2 < len(w) <= 24})
@@ -192,7 +202,7 @@ def _fit_words(texts: list[str], toxic: np.ndarray, landmarks: int, seed: int) -
         own = [t for s in own if (t := [w for w in s if len(w) > 1])]
         chosen += own
         labels += [1.0 if label else -1.0] * len(own)
-    x = np.column_stack([_sentence_features(chosen, used, spread), np.full(len(chosen), 0.1)])
+    x = _sentence_features(chosen, used, spread)
     y = np.array(labels)
     balance = np.where(y > 0, len(y) / (2 * max(1, (y > 0).sum())), len(y) / (2 * max(1, (y < 0).sum())))
     w = _svm(x, y, balance, 1.0)
