@@ -20,6 +20,9 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+#: Spark's setting that removes a query's shuffle files as soon as the query ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(app_name: str, master: str | None = None, conf: dict | None = None) -> SparkSession:
     """A session with adaptive execution on and UTC as the session time zone."""
@@ -62,7 +65,15 @@ def store(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to a fresh shared folder and read back.
 
     This cuts the lineage, and the rows survive the loss of the executors that made them.
+    Nothing reads the shuffles behind the rows again, so their files go at once; a job of
+    many steps needs the disk of its largest step, not of all steps together.
     """
-    path = f"{work_dir(df.sparkSession, name)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{work_dir(spark, name)}/rows"
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
