@@ -85,6 +85,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--output", required=True)
     p.add_argument("--state", required=True)
     p.add_argument("--topic", default=None)
+    p.add_argument("--expected-partitions", type=int, help="Partitions of the topic; needed for Kafka")
     return ap
 
 
@@ -121,7 +122,7 @@ def main(argv: list[str] | None = None) -> None:
                                             topic=args.topic, **common)
     else:
         q = dedup.stream_dedup_redeliveries(spark, args.source, args.output, args.state, args.checkpoint,
-                                            topic=args.topic, **common)
+                                            topic=args.topic, expected_partitions=args.expected_partitions, **common)
     run_to_end(q)
     if args.command == "dedup" and args.trigger is None:
         dedup.flush(spark, args.output, args.state)
