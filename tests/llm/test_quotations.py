@@ -22,7 +22,7 @@ def test_replies_find_their_originals(spark):
     at = {r.message_id: (r.parent_id, r.conversation_id, r.reply_depth) for r in rows}
     assert at == {
         1: (None, 1, 0), 2: (1, 1, 1), 3: (2, 1, 2), 4: (2, 1, 2), 5: (1, 1, 1), 6: (None, 6, 0), 7: (None, 7, 0),
-        8: (None, 8, 0), 9: (None, 9, 0), 10: (None, 10, 0), 11: (None, 11, 0), 12: (None, 12, 0), 13: (11, 11, 1), None: (None, None, 0),
+        8: (None, 8, 0), 9: (None, 9, 0), 10: (None, 10, 0), 11: (None, 11, 0), 12: (None, 12, 0), 13: (12, 12, 1), None: (None, None, 0),
     }
     text = {r.message_id: r.text for r in rows}
     assert text[2] == "Monday is fine." and text[3] == "See you there." and text[5] == "Which ones?\n\nWhat?" and text[6] == ""
@@ -36,6 +36,20 @@ def test_long_threads_and_popular_messages(spark):
     assert {r.conversation_id for r in out} == {0}
 
 
+def test_the_rest_of_the_quote_tells_equal_messages_apart(spark):
+    rows = [
+        (1, "Is it red?"), (2, "Yes\n> Is it red?"), (3, "Is it blue?"), (4, "Yes\n> Is it blue?"),
+        (5, "So red it is\n> Yes\n> > Is it red?"), (6, "So blue it is\n> Yes\n> > Is it blue?"), (7, "Good\n> Yes"),
+    ]
+    many = [(10 + i, f"question {i}" if i % 3 == 0 else f"Yes\n> question {i - 1}" if i % 3 == 1 else f"thanks {i}\n> Yes\n>> question {i - 2}") for i in range(1500)]
+    late = [(2000, "At last\n> Yes\n>> question 0"), (2001, "Who?\n> Yes")]
+    out = quotations.conversations(spark.createDataFrame(rows + many + late, "message_id long, text string")).collect()
+    parent = {r.message_id: r.parent_id for r in out}
+    assert [parent[i] for i in range(1, 8)] == [None, 1, None, 3, 2, 4, 4]
+    assert all(parent[10 + i] == (10 + i - 1 if i % 3 else None) for i in range(1500))
+    assert (parent[2000], parent[2001]) == (11, 1508)
+
+
 def test_long_texts_and_empty_tables(spark):
     long = "word " * 200_000 + "\n" + ">" * 100_000 + "\n" + "> a\n" * 50_000
     df = spark.createDataFrame([(1, long)], "message_id long, text string")
