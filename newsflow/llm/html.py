@@ -3,13 +3,15 @@
 Each paragraph gives points for its length and its commas to its ancestors, less the
 higher they are; a container's points are discounted by the share of its text inside
 links.  The best container is the article; siblings that score well too, and headings
-beside it, are kept with it.  Menus, adverts, forms, comments and the like are left out
-by element, role, class and id before anything is scored.
+beside it, are kept with it.  Menus,
+adverts, forms, comments and the like are left out by element, role, class and id, unless
+such an element turns out to hold the article itself.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never the article's.
 DROPPED = frozenset(
-    "head script style noscript template nav footer aside form button select textarea "
+    "head script style noscript template nav footer aside button select textarea "
     "iframe object svg canvas audio video dialog menu".split()
 )
 #: Elements that stay within a line of text.
@@ -40,6 +42,8 @@ AROUND = frozenset(
     "sidebar signup social sponsor sponsored subscribe subscription taboola toolbar widget "
     "complementary contentinfo alert dialog".split()
 )
+#: Words that make a class tell a state of the page, as in "no-sidebar" or "comments-open".
+STATES = frozenset("no has with without open closed enabled disabled".split())
 #: What an open element of the first name is closed by, as its end tag may be missing.
 CLOSED_BY = {
     "li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]),
@@ -52,10 +56,10 @@ LEVELS = 6
 
 
 class Element:
-    __slots__ = ("tag", "parent", "dropped", "heading", "points", "chars", "link_chars")
+    __slots__ = ("tag", "parent", "dropped", "around", "heading", "points", "chars", "link_chars")
 
-    def __init__(self, tag: str, parent: Element | None, dropped: bool):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: Element | None, dropped: bool, around: bool = False):
+        self.tag, self.parent, self.dropped, self.around = tag, parent, dropped, around
         self.heading = tag in HEADINGS or bool(parent and parent.heading)
         self.points = self.chars = self.link_chars = 0.0
 
@@ -95,7 +99,8 @@ class Page(HTMLParser):
             self.text.append(" ")
         elif tag == "a":
             self.links += 1
-        if tag in INLINE and not self._around(tag, attrs) or tag in VOID and tag != "hr":
+        hidden, around = self._hidden(tag, attrs), self._around(tag, attrs)
+        if tag in INLINE and not (hidden or around) or tag in VOID and tag != "hr":
             return
         self._end_block()
         if tag == "hr":
@@ -105,17 +110,27 @@ class Page(HTMLParser):
             if tag == "tr" and self.here.tag == "tr":
                 self._leave(self.here)
         self.links = 0 if tag != "a" else self.links
-        dropped = self.here.dropped or tag in DROPPED or self._around(tag, attrs)
+        dropped = self.here.dropped or tag in DROPPED or hidden
         if tag == "header":  # a page's header goes; an article's own holds its headline
             dropped = self.here.dropped or not any(e.tag in ("article", "main") for e in self.here.up())
-        self.here = Element(tag, self.here, dropped)
+            around = False
+        self.here = Element(tag, self.here, dropped, around)
 
     def _around(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in ROOTS or tag in HEADINGS:
             return False
         for name, value in attrs:
-            if name in ("class", "id", "role") and value and not AROUND.isdisjoint(w.lower() for w in WORDS.findall(value)):
-                return True
+            if name in ("class", "id", "role") and value:
+                for part in value.split():
+                    words = {w.lower() for w in WORDS.findall(part)}
+                    if not AROUND.isdisjoint(words) and STATES.isdisjoint(words):
+                        return True
+        return tag == "form"
+
+    def _hidden(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        if tag in ROOTS or tag in HEADINGS:
+            return False
+        for name, value in attrs:
             if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display\s*:\s*none", value or ""):
                 return True
         return False
@@ -140,15 +155,48 @@ class Page(HTMLParser):
                 self.link_chars += len(data)
 
 
+def _points(holder: Element, text: str, link_chars: int) -> float:
+    points = (1 + len(COMMAS.findall(text)) + min(len(text) / 100, 3)) * (1 - min(1, link_chars / len(text)))
+    return points * (0.25 if holder.heading else 1)
+
+
+def _article_blocks(blocks: list[tuple[Element, str, int]]) -> list[tuple[Element, str, int]]:
+    """The blocks that are not around the article.
+
+    An element marked as around it counts as its wrapper instead if it has most of the
+    points and the only article element or main heading, or nearly all points.
+    """
+    while True:
+        free, led, inside, leads = [], False, Counter(), set()
+        open_points = 0.0
+        for block in blocks:
+            above = list(block[0].up())
+            outermost = next((e for e in reversed(above) if e.around), None)
+            lead = any(e.tag in ("article", "main", "h1") for e in above)
+            if outermost is None:
+                free.append(block)
+                open_points += _points(*block)
+                led |= lead
+            else:
+                inside[outermost] += _points(*block)
+                if lead:
+                    leads.add(outermost)
+        if not inside:
+            return free
+        wrapper, points = inside.most_common(1)[0]
+        if points <= (0.5 if wrapper in leads and not led else 0.95) * (open_points + inside.total()):
+            return free
+        wrapper.around = False
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks, in page order, with one empty line between them; "" if there is none."""
     if not html:
         return ""
-    blocks = [b for b in Page(html).blocks if not b[0].dropped]
+    blocks = _article_blocks([b for b in Page(html).blocks if not b[0].dropped])
     scored: dict[Element, None] = {}
     for holder, text, link_chars in blocks:
-        points = (1 + len(COMMAS.findall(text)) + min(len(text) / 100, 3)) * (1 - min(1, link_chars / len(text)))
-        points *= 0.25 if holder.heading else 1
+        points = _points(holder, text, link_chars)
         for level, e in enumerate(holder.up()):
             e.chars += len(text)
             e.link_chars += link_chars

@@ -57,6 +57,18 @@ def test_main_text_leaves_out_what_is_around():
     assert [html.main_text(x) for x in (None, "", "<p>", "plain")] == ["", "", "", "plain"]
 
 
+def test_main_text_of_marked_wrappers():
+    body = "<p>One, with words.</p><p>Two, with more.</p><p>Three, and the end.</p>"
+    want = "One, with words.\n\nTwo, with more.\n\nThree, and the end."
+    comments = "<div class=comments><p>I like, this, very, much, indeed</p></div>"
+    for page in (
+        f"<div class='content no-sidebar'>{body}{comments}</div>", f"<div class='post comments-open'>{body}{comments}</div>",
+        f"<form action=x>{body}</form>", f"<div class=share-page><article>{body}</article></div>{comments}",
+        f"<div id=search><h1></h1>{body}</div>",
+    ):
+        assert html.main_text(f"<html><body>{page}</body></html>") == want
+
+
 def test_quality_measurements(spark):
     texts = [None, "", "a b\n\na b\n", "x " * 30, "one two three four five six seven eight nine " * 2, "# a|b\n \n \n# a|b"]
     rows = quality.measure(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
