@@ -2,8 +2,8 @@
 
 Each paragraph gives points for its length and its commas to its ancestors, less the
 higher they are; a container's points are discounted by the share of its text inside
-links.  The best container is the article; siblings that score well too, and headings
-beside it, are kept with it.  Menus,
+links.  The best container is the article, with all that an article element around it
+holds, or else with every part beside it that has paragraphs, and with headings.  Menus,
 adverts, forms, comments and the like are left out by element, role, class and id, unless
 such an element turns out to hold the article itself.
 """
@@ -195,11 +195,14 @@ def main_text(html: str | None) -> str:
         return ""
     blocks = _article_blocks([b for b in Page(html).blocks if not b[0].dropped])
     scored: dict[Element, None] = {}
+    told: set[Element] = set()  # what has paragraphs
     for holder, text, link_chars in blocks:
         points = _points(holder, text, link_chars)
         for level, e in enumerate(holder.up()):
             e.chars += len(text)
             e.link_chars += link_chars
+            if not holder.heading:
+                told.add(e)
             # A paragraph is no container of itself.
             if (level or holder.tag not in ("p", "pre", "li", "td", "th", "blockquote", *HEADINGS)) and level <= LEVELS:
                 e.points += points / max(1, 2 ** (level - 1))
@@ -211,15 +214,19 @@ def main_text(html: str | None) -> str:
         return e.points * (1 - e.link_chars / max(1, e.chars))
 
     best = max(scored, key=score)
+    article = next((e for e in best.up() if e.tag in ("article", "main")), None)
+    best = article or best
     while best.parent and best.parent.tag in ("article", "main"):
         best = best.parent  # what an article element holds belongs together
     least = max(2.0, 0.2 * score(best))
+    # Without an article element, its parts may stand at any depth beside the best one.
+    beside = {best.parent} if article else {e.parent for e in best.up()}
     kept = {best}
     for holder, _, _ in blocks:
         for e in holder.up():
-            if e.parent is best.parent and e is not best:
+            if e.parent in beside and e not in beside and e is not best:
                 linked = e.link_chars / max(1, e.chars)
-                if linked < 0.25 and (e.heading or score(e) >= least or e.tag == "p" and e.chars > 80):
+                if linked < 0.25 and (e.heading or score(e) >= least or e.tag == "p" and e.chars > 80 or not article and e in told):
                     kept.add(e)
                 break
     return "\n\n".join(text for holder, text, _ in blocks if any(e in kept for e in holder.up()))

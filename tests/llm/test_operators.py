@@ -69,6 +69,14 @@ def test_main_text_of_marked_wrappers():
         assert html.main_text(f"<html><body>{page}</body></html>") == want
 
 
+def test_main_text_keeps_short_parts_beside_a_long_one():
+    part = lambda name, n: f"<section><h2>{name}</h2>" + "<p>Words, and more words, that fill a line of the page.</p>" * n + "</section>"
+    nested = html.main_text(f"<article><div>{part('Long', 40)}{part('Short', 2)}</div></article>")
+    plain = html.main_text(f"<body><div>{part('Long', 40)}{part('Short', 1)}</div><div>{part('Other', 2)}</div></body>")
+    assert nested.count("Words") == 42 and "Short" in nested
+    assert plain.count("Words") == 43 and "Short" in plain and "Other" in plain
+
+
 def test_quality_measurements(spark):
     texts = [None, "", "a b\n\na b\n", "x " * 30, "one two three four five six seven eight nine " * 2, "# a|b\n \n \n# a|b"]
     rows = quality.measure(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
