@@ -1,10 +1,12 @@
 """Replace personal data by surrogates of the same type and format.
 
 Detected entities are e-mail and IP addresses, phone, card, account and social security
-numbers, access tokens, and names after a title.  The same entity always gets the same
+numbers, access tokens, and names after a title, with every later or earlier mention of such
+a name in the same text.  The same entity always gets the same
 surrogate under one key, in every document, so references stay intact.  Digits pass through
-a keyed permutation, which keeps different numbers of one format different; names match the
-title's gender and the name's script.  Other surrogates come from a keyed hash, and a check
+a keyed permutation, which keeps different numbers of one format different.  Each part of a
+name has a surrogate of its own, with or without a title or first name before it, in the same
+script, case and ending.  Other surrogates come from a keyed hash, and a check
 over all distinct entities proves that no two share one before any text is changed.
 
 Everything is an SQL expression within a row; only distinct entities are ever shuffled.
@@ -15,6 +17,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+TITLES = (
+    "Mr|Mrs|Ms|Miss|Mx|Mister|Dr|Doctor|Prof|Professor|Sir|Lady|Lord|Rev|Herr|Herrn|Frau|Monsieur|Madame|Mademoiselle|Mme|Mlle|"
+    "Señor|Señora|Señorita|Sr|Sra|Srta|Doña|Господин|Госпожа|Доктор|Профессор"
+)
+TITLE = rf"(?<!\p{{L}})(?:(?:{TITLES})(?:\.\s*|\s+))+"
+#: One part of a name; "O'Neil" and "Smith-Jones" have two.
+PART = r"(?<![\p{L}\p{M}])\p{Lu}[\p{L}\p{M}]*+"
+FULL_PART = r"\p{Lu}[\p{L}\p{M}]*+(?:['’-]\p{Lu}[\p{L}\p{M}]*+)*+"
 #: What is looked for, first match first; Java patterns without groups that capture.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
@@ -24,12 +34,11 @@ PATTERNS = {
     "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){1,4}\b|\(\d{3}\) ?\d{3}[ .-]\d{4}\b|\b\d{3}[.-]\d{3}[.-]\d{4}\b",
     "ssn": r"\b\d{3}-\d{2}-\d{4}\b",
     "card": r"\b\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}\b",
-    "name": r"\b(?:Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Señor|Señora|Господин|Госпожа)\b\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
+    "name": rf"{TITLE}(?:\p{{Lu}}\. ?){{0,2}}{FULL_PART}(?: (?:(?:van|von|der|den|de|del|di|la|le) ){{0,2}}{FULL_PART}){{0,2}}",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 #: What every entity has; texts without it need no closer look.
-HINT = r"@|\d\d|\d\.\d|\b(?:Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Señor|Señora|Господин|Госпожа)\b|[0-9A-Fa-f]{32}"
-FEMALE = r"^(?:Mrs|Ms|Miss|Frau|Madame|Señora|Госпожа)\b"
+HINT = rf"@|\d\d|\d\.\d|{TITLE}|[0-9A-Fa-f]{{32}}"
 SYLLABLES = {
     "latin": ("ba be bi bo da de di do", "ka ke ki ko la le li lo", "ma me mi mo na ne ni no", "ra re ri ro sa se si so"),
     "cyrillic": ("ба бе би бо да де ди до", "ка ке ки ко ла ле ли ло", "ма ме ми мо на не ни но", "ра ре ри ро са се си со"),
@@ -78,6 +87,12 @@ def _formatted(entity: Column, digits: Column) -> Column:
     return F.array_join(filled, "")
 
 
+def _exchanged(text: Column, pattern: str, body) -> Column:
+    """``text`` with ``body`` of each match of a pattern in its place."""
+    instead = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), body)
+    return F.array_join(F.zip_with(F.split(text, pattern, -1), instead, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+
+
 def _syllables(digest: Column, script: str) -> Column:
     """Eight syllables' worth of a digest as a capitalised word."""
     table = F.array(*(F.lit(s) for s in " ".join(SYLLABLES[script]).split()))
@@ -85,6 +100,21 @@ def _syllables(digest: Column, script: str) -> Column:
     return F.initcap(F.concat(*picks))
 
 
+def part_surrogate(part: Column, key: str) -> Column:
+    """The replacement of one part of a name; an initial becomes an initial."""
+    who, low = _hash(key, F.lower(part)), F.lower(part)
+    cyrillic = F.concat(_syllables(who, "cyrillic"), F.when(low.rlike("[ая]$"), "ва").otherwise("в"))
+    latin = F.concat(_syllables(who, "latin"), F.when(low.endswith("a"), "na").otherwise("n"))
+    word = F.when(part.rlike(r"\p{IsCyrillic}"), cyrillic).otherwise(latin)
+    return F.when(F.length(part) == 1, F.substring(word, 1, 1)).when(F.upper(part) == part, F.upper(word)).otherwise(word)
+
+
+def _name_parts(entity: Column) -> Column:
+    """The parts of a name after its title, without initials; none for other entities."""
+    parts = F.regexp_extract_all(F.regexp_replace(entity, f"^{TITLE}", ""), F.lit(PART), F.lit(0))
+    return F.when(entity.rlike(f"^{TITLE}"), F.filter(parts, lambda x: F.length(x) > 1)).otherwise(F.array().cast("array<string>"))
+
+
 def surrogate(entity: Column, key: str) -> Column:
     """The replacement of one detected entity."""
 
@@ -96,15 +126,12 @@ def surrogate(entity: Column, key: str) -> Column:
     email = same_case(F.concat(F.lit("user."), F.substring(digest, 1, 20), F.lit("@example.org")))
     token = same_case(F.substring(F.concat(digest, _hash(key + "+", low)), F.lit(1), F.length(entity)))
     ip = _permuted_ip(entity, key)
-    title = F.regexp_extract(entity, r"^(\S+) ", 1)
-    name = F.regexp_replace(entity, r"^\S+ ", "")
-    who = _hash(key, F.lower(name))
-    word = F.when(name.rlike(r"\p{IsCyrillic}"), F.concat(_syllables(who, "cyrillic"), F.when(entity.rlike(FEMALE), "ва").otherwise("в")))
-    person = F.concat(title, F.lit(" "), word.otherwise(F.concat(_syllables(who, "latin"), F.when(entity.rlike(FEMALE), "na").otherwise("n"))))
+    title = F.regexp_extract(entity, f"^{TITLE}", 0)
+    person = F.concat(title, _exchanged(F.regexp_replace(entity, f"^{TITLE}", ""), PART, lambda x: part_surrogate(x, key)))
     number = _let(F.regexp_replace(entity, r"\D", ""), lambda d: _formatted(entity, _permuted(d, key)))
     return (
         F.when(entity.contains("@"), email).when(entity.rlike(f"^(?:{PATTERNS['token']})$"), token)
-        .when(entity.rlike(f"^(?:{PATTERNS['ip']})$"), ip).when(entity.rlike(r"^\p{L}\S+ \p{Lu}\p{Ll}"), person).otherwise(number)
+        .when(entity.rlike(f"^(?:{PATTERNS['ip']})$"), ip).when(entity.rlike(f"^{TITLE}"), person).otherwise(number)
     )
 
 
@@ -128,8 +155,12 @@ def entities(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def clashes(found: DataFrame, key: str) -> DataFrame:
-    """Surrogates that stand for several entities, whatever their case."""
-    named = found.select(F.lower("entity").alias("entity"), F.lower(surrogate(F.col("entity"), key)).alias("surrogate")).distinct()
+    """Surrogates that stand for several entities or parts of names, whatever their case."""
+    name = F.col("entity").rlike(f"^{TITLE}")
+    whole = found.where(~name).select("entity", surrogate(F.col("entity"), key).alias("surrogate"))
+    parts = found.where(name).select(F.explode(_name_parts(F.col("entity"))).alias("entity")).distinct()
+    both = whole.unionByName(parts.select("entity", part_surrogate(F.col("entity"), key).alias("surrogate")))
+    named = both.select(F.lower("entity").alias("entity"), F.lower("surrogate").alias("surrogate")).distinct()
     return named.groupBy("surrogate").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("surrogate")
 
 
@@ -147,7 +178,18 @@ def replace(docs: DataFrame, key: str, text: str = "text", attempts: int = 8) ->
     else:
         raise ValueError(f"no key without clashing surrogates in {attempts} attempts")
     t = F.col(f"`{text}`")
-    between = F.split(t, ANY, -1)
-    instead = F.transform(F.regexp_extract_all(t, F.lit(ANY), F.lit(0)), lambda e: surrogate(e, own))
-    joined = F.array_join(F.zip_with(between, instead, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    return docs.withColumn(text, F.when(t.rlike(HINT), joined).otherwise(t))
+    replaced = _exchanged(t, ANY, lambda e: surrogate(e, own))
+
+    def with_mentions(names: Column) -> Column:
+        """The text between entities also loses the names that stand after a title elsewhere."""
+        def mention(x: Column) -> Column:
+            return F.when(F.array_contains(names, F.lower(x)), part_surrogate(x, own)).otherwise(x)
+
+        between = F.transform(F.split(t, ANY, -1), lambda x: _exchanged(x, PART, mention))
+        instead = F.transform(F.regexp_extract_all(t, F.lit(ANY), F.lit(0)), lambda e: surrogate(e, own))
+        return F.array_join(F.zip_with(between, instead, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+
+    titled = F.regexp_extract_all(t, F.lit(PATTERNS["name"]), F.lit(0))
+    names = F.array_distinct(F.flatten(F.transform(titled, lambda e: F.transform(_name_parts(e), F.lower))))
+    named = _let(names, with_mentions)
+    return docs.withColumn(text, F.when(t.rlike(TITLE), named).when(t.rlike(HINT), replaced).otherwise(t))

@@ -149,6 +149,22 @@ def test_surrogates_keep_type_and_identity(spark):
     assert "10.1.2.3" not in out[2] and "Smith" not in out[2] and "Mrs. " in out[2]
 
 
+def test_names_keep_their_surrogates_without_a_title(spark):
+    # All names are made up for the test.
+    texts = [
+        "Smith came. Mrs. Smith called. Smith's son, Mr. John Smith, and Dr. Ann O'Neil-Webb said: SMITH, Webb, smithy, Smithson.",
+        "Smith and Jane stay here", "Prof. Dr. Smith, Господин Иванов. Иванов",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = {r.doc_id: r.text for r in privacy.replace(docs, "key").collect()}
+    smith = re.match(r"\w+", out[0])[0]
+    pattern = rf"{smith} came. Mrs. {smith} called. {smith}'s son, Mr. (\w+) {smith}, and Dr. (\w+) (\w)'(\w+)-(\w+) said: {smith.upper()}, \5, smithy, Smithson."
+    found = re.fullmatch(pattern, out[0])
+    assert found and not {smith, *found.groups()} & {"Smith", "John", "Ann", "Neil", "Webb"}
+    assert out[1] == texts[1]
+    assert re.fullmatch(rf"Prof. Dr. {smith}, Господин (\w+). \1", out[2]) and "Иванов" not in out[2]
+
+
 def test_archives_survive_magic_in_payloads(spark):
     inner = "x WARC/1.0\r\nContent-Length: 5\r\n\r\nhello\r\n\r\nWARC/1.0\r\nContent-Length: 3\r\n\r\nabc"
     rows = [(1, "u", "a" * 1200), (2, None, None), (3, "u", inner), (4, "u", "a" * 1200)]
