@@ -55,8 +55,8 @@ def _hash(key: str, *parts: Column) -> Column:
 
 
 def _permuted(digits: Column, key: str) -> Column:
-    """The same digits with all but the first, at most 16, permuted by a keyed Feistel network."""
-    width = F.least(F.length(digits) - 1, F.lit(16)).cast("int")
+    """The same digits with all but the first, at most 36, permuted by a keyed Feistel network."""
+    width = F.least(F.length(digits) - 1, F.lit(36)).cast("int")
     kept = F.length(digits) - width
     left = F.floor(width / 2).cast("int")
     number = lambda text: F.coalesce(text.try_cast("bigint"), F.lit(0).cast("bigint"))

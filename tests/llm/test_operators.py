@@ -165,6 +165,18 @@ def test_names_keep_their_surrogates_without_a_title(spark):
     assert re.fullmatch(rf"Prof. Dr. {smith}, Господин (\w+). \1", out[2]) and "Иванов" not in out[2]
 
 
+def test_long_account_numbers_are_replaced_whole(spark):
+    # The account numbers are made up for the test.
+    numbers = ["XX12" + "3456" * 4, "XX12" + "3456" * 6, "XX12" + "3456" * 7 + "789"]
+    docs = spark.createDataFrame(list(enumerate(numbers)), "doc_id long, text string")
+    out = {r.doc_id: r.text for r in privacy.replace(docs, "key").collect()}
+    for i, number in enumerate(numbers):
+        assert re.fullmatch(r"XX\d+", out[i]) and len(out[i]) == len(number)
+        half = 3 + (len(number) - 3) // 2
+        assert out[i][3:half] != number[3:half] and out[i][half:] != number[half:]
+        assert sum(a == b for a, b in zip(out[i][3:], number[3:])) < len(number) / 2
+
+
 def test_archives_survive_magic_in_payloads(spark):
     inner = "x WARC/1.0\r\nContent-Length: 5\r\n\r\nhello\r\n\r\nWARC/1.0\r\nContent-Length: 3\r\n\r\nabc"
     rows = [(1, "u", "a" * 1200), (2, None, None), (3, "u", inner), (4, "u", "a" * 1200)]
