@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsflow.llm import bpe, embeddings, html, packing, privacy, quality, similarity, toxicity, warc
+from newsflow.llm import alignment, bpe, embeddings, html, packing, privacy, quality, search, similarity, toxicity, warc
 from newsflow.sources.tables import read_table
 
 #: Rows with this remainder of crc32(doc_id) by FOLDS are held out of training.
@@ -82,3 +82,15 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
         page("record_id").alias("page_id"), F.when(response, F.octet_length("payload")).otherwise(F.col("payload_length")).cast("bigint").alias("payload_bytes"),
         F.when(response, F.sha1("payload")).otherwise(F.col("digest")).alias("payload_digest"), "record_type", page("refers_to").alias("refers_to"),
     )
+
+
+def aligned_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how common their links are."""
+    model = spark.read.format("binaryFile").load(tokenizer_file("piece_bpe_32k.model")).select("content").first()[0]
+    definition = packing.read_tokenizer(spark, tokenizer_file("byte_bpe_50k.json"))
+    return alignment.align(read_table(spark, tables, "documents"), definition, bytes(model))
+
+
+def ranked_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return search.search(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"), k=50)
