@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsflow.llm import alignment, bpe, embeddings, html, packing, privacy, quality, search, similarity, toxicity, warc
+from newsflow.llm import alignment, bpe, embeddings, html, packing, passages, privacy, quality, search, similarity, toxicity, warc
 from newsflow.sources.tables import read_table
 
 #: Rows with this remainder of crc32(doc_id) by FOLDS are held out of training.
@@ -94,3 +94,12 @@ def aligned_tokens(spark: SparkSession, tables: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The 50 documents that match each benchmark item best."""
     return search.search(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"), k=50)
+
+
+def unrepeated_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without the strings of 200 bytes that occur more than once."""
+    rows = passages.remove_repeated(read_table(spark, tables, "documents"), length=200)
+    return rows.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("bigint").alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
