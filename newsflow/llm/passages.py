@@ -36,7 +36,7 @@ STRETCH = 256
 #: An anchor with more different stretches is not transformed.
 LARGE = 8192
 #: Stretches are transformed together in pools of about so many bytes.
-POOL_BYTES = 2_000_000
+POOL_BYTES = 250_000
 #: Symbols packed in one integer for the first sort.
 PACKED = 7
 
@@ -129,7 +129,7 @@ def repeated(texts: list[bytes], length: int) -> list[np.ndarray]:
         if not len(start):
             break
         owner = np.repeat(np.arange(len(start)), end - start)
-        at = back[gather(np.arange(n), start, end - start)]
+        at = gather(back, start, end - start)
         sort = np.argsort(at)
         at, owner = at[sort], owner[sort]
         new = np.append(True, (at[1:] != at[:-1] + 1) | (owner[1:] != owner[:-1]) | (leads[at[1:]] != leads[at[:-1]]))
