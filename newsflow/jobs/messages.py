@@ -38,6 +38,11 @@ def section_drift(spark: SparkSession, tables: str) -> DataFrame:
     return msgops.section_drift(read_table(spark, tables, "news_corpus"), _records(spark, tables))
 
 
+def topic_lag_report(spark: SparkSession, tables: str) -> DataFrame:
+    """How many records each running stream was behind, per trigger and topic partition."""
+    return msgops.topic_lag_report(read_table(spark, tables, "trigger_offsets"), _records(spark, tables))
+
+
 def topic_write(spark: SparkSession, tables: str) -> DataFrame:
     """Publish the corpus, encoded as records, to a topic folder and read the topic back."""
     target = work_dir(spark, "topic")
@@ -123,3 +128,10 @@ SELECT encode(CAST(line_no AS VARCHAR)) AS key, encode(coalesce(CAST(code AS VAR
        'corpus' AS topic
 FROM news_corpus WHERE text IS NOT NULL
 """
+
+TOPIC_LAG_REPORT_SQL = """
+SELECT t.*, CASE WHEN newest_offset IS NOT NULL THEN (
+         SELECT count(*) FROM messages m WHERE m.topic = t.topic AND m.topic_partition = t.topic_partition
+         AND m.record_offset > t.done_offset AND m.record_offset <= t.newest_offset) END AS records_behind
+FROM trigger_offsets t
+"""

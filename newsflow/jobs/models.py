@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from newsflow.functions.vectors import vector_parts
 from newsflow.operators import codes
 from newsflow.operators import metrics as M
+from newsflow.operators.feed import article_table, article_versions
+from newsflow.operators.messages import decode_messages
+from newsflow.plans import backtest, training, tuning, versions
 from newsflow.plans import features as feat
 from newsflow.plans import models as mdl
-from newsflow.plans import training
 from newsflow.session import work_dir
+from newsflow.sources.feed import feed_flatten
 from newsflow.sources.tables import read_table
 
 _TRAINED: dict = {}
@@ -279,6 +282,28 @@ def language_classifiers(spark: SparkSession, tables: str) -> DataFrame:
     return training.report_columns(training.evaluate(training.scored_rows(t)))
 
 
+def tune_classifiers(spark: SparkSession, tables: str) -> DataFrame:
+    """Compare feature sizes and model strengths by cross-validation; save and log the chosen models."""
+    work = work_dir(spark, "tune")
+    return tuning.tune_classifiers(spark, _corpus(spark, tables), f"{work}/models", "tuned", log_path=f"{work}/metrics_log")
+
+
+def monthly_backtest(spark: SparkSession, tables: str) -> DataFrame:
+    """Train on all earlier months of the feed and predict each month's sections."""
+    flat = feed_flatten(read_table(spark, tables, "feed_pages"), keep_page_columns=True)
+    return backtest.monthly_backtest(article_table(article_versions(flat)))
+
+
+def retrain_and_promote(spark: SparkSession, tables: str) -> DataFrame:
+    """Put the corpus models into service, retrain with the training topic, and promote what is better."""
+    store = versions.ModelStore(spark, work_dir(spark, "model-store"))
+    store.save(trained(spark, tables), "current")
+    store.serve({m: "current" for m in mdl.MODEL_NAMES})
+    records = decode_messages(read_table(spark, tables, "messages")).where(F.col("problem").isNull())
+    arrived, live = (records.where(F.col("topic") == t).select("code", "text") for t in ("news-train", "news-score"))
+    return versions.retrain_and_promote(_corpus(spark, tables), arrived, live, store, "candidate")
+
+
 def metrics_log(spark: SparkSession, tables: str) -> DataFrame:
     """Log two runs of the same training into one log table and return the whole log."""
     work = work_dir(spark, "metrics-log")
