@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from newsflow.functions import text as ft
 from newsflow.operators import codes, profile, similarity
+from newsflow.plans import repair
 from newsflow.plans.features import train_test_split as split_rows
 from newsflow.sources.csv import csv_scan as scan_csv
 from newsflow.sources.csv import csv_write
@@ -89,6 +90,12 @@ def corpus_csv_export(spark: SparkSession, tables: str) -> DataFrame:
     return scan_csv(spark, folder)
 
 
+def corpus_repair(spark: SparkSession, tables: str) -> DataFrame:
+    """Texts stored as printed bytes restored; the repaired corpus as CSV, broken rows set aside."""
+    work = work_dir(spark, "repair")
+    return repair.corpus_repair(read_table(spark, tables, "news_corpus"), f"{work}/corpus", f"{work}/broken")
+
+
 # ---------------------------------------------------------------- expected results as DuckDB SQL
 # Each statement reads the tables as views named after them and states what the query
 # of the same name returns; tests compare the two.
@@ -180,3 +187,21 @@ FROM g
 CORPUS_CSV_EXPORT_SQL = """
 SELECT code, heading, text FROM news_corpus
 """
+
+CORPUS_REPAIR_SQL = r"""
+WITH p AS (SELECT *, text LIKE 'b''%' OR text LIKE 'b"%' AS printed, substr(text, 3, greatest(length(text) - 3, 0)) AS inside FROM news_corpus),
+q AS (SELECT *, printed AND length(text) >= 3 AND right(text, 1) = substr(text, 2, 1)
+             AND NOT contains(regexp_replace(inside, '\\(?:[\\''"nrt]|x[0-9a-fA-F]{2})', '', 'g'), '\') AS sound FROM p),
+h AS (SELECT *, CASE WHEN sound THEN list_transform(
+               regexp_extract_all(inside, '\\(?:[\\''"nrt]|x[0-9a-fA-F]{2})|[^\\]+'),
+               lambda e: CASE WHEN starts_with(e, '\x') THEN substr(e, 3, 2)
+                              WHEN starts_with(e, '\') THEN CASE substr(e, 2, 1) WHEN 'n' THEN '0A' WHEN 'r' THEN '0D' WHEN 't' THEN '09' ELSE hex(substr(e, 2, 1)) END
+                              ELSE hex(encode(e)) END) END AS pieces FROM q),
+d AS (SELECT *, try(decode(unhex(coalesce(array_to_string(pieces, ''), '')))) AS plain FROM h)
+SELECT line_no, code,
+       CASE WHEN sound AND plain IS NOT NULL
+            THEN coalesce(nullif(rtrim(regexp_extract(plain, '[\p{L}\p{N}_][\p{L}\p{N}_ ''$+?]*'), ' '), ''), 'NA') ELSE heading END AS heading,
+       CASE WHEN sound AND plain IS NOT NULL THEN plain ELSE text END AS text,
+       CASE WHEN sound AND plain IS NOT NULL THEN 'restored' WHEN printed THEN 'broken' ELSE 'kept' END AS status
+FROM d
+"""

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsflow.operators import codes
+from newsflow.jobs.messages import DECODED_RECORDS_SQL
+from newsflow.operators import codes, lineage
 from newsflow.operators import feed as feedops
 from newsflow.plans import articles, ingest
 from newsflow.session import work_dir
@@ -94,6 +95,16 @@ def section_change_report(spark: SparkSession, tables: str) -> DataFrame:
     return feedops.section_changes(_flat(spark, tables, keep=True))
 
 
+def refetch_plan(spark: SparkSession, tables: str) -> DataFrame:
+    """Result pages to request again: expected, but never landed in usable form."""
+    return feedops.refetch_plan(_pages(spark, tables), read_table(spark, tables, "fetch_windows"))
+
+
+def message_lineage(spark: SparkSession, tables: str) -> DataFrame:
+    """The feed article and page behind every topic record."""
+    return lineage.message_lineage(read_table(spark, tables, "messages"), _flat(spark, tables, keep=True))
+
+
 def article_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """Merge all landed pages into a fresh article table, then merge them again (a no-op)."""
     folder = work_dir(spark, "articles")
@@ -255,3 +266,29 @@ SELECT article_id, count(*) AS sections, list(section ORDER BY first) AS section
        min(first.r) AS first_fetch, max(last) AS last_fetch
 FROM s GROUP BY article_id HAVING count(*) > 1
 """
+
+REFETCH_PLAN_SQL = f"""
+WITH s AS ({FEED_SCAN_SQL}), v AS ({_PAGES}),
+n AS (SELECT s.*, CASE WHEN json_type(v.j, '$.response.pages') IN ('UBIGINT', 'BIGINT')
+                       THEN CAST(json_extract(v.j, '$.response.pages') AS BIGINT) END AS of FROM s JOIN v USING (page_id)),
+w AS (SELECT window_id, arg_max(of, (requested_at, page_id)) AS of FROM n WHERE problem IS NULL AND of > 0 GROUP BY window_id),
+e AS (SELECT f.*, CAST(unnest(range(1, coalesce(w.of, 1) + 1)) AS INTEGER) AS page_no FROM fetch_windows f LEFT JOIN w USING (window_id))
+SELECT e.window_id, e.page_no, e.from_date, e.to_date, e.page_size,
+       (SELECT count(*) FROM n WHERE n.window_id = e.window_id AND n.page_no = e.page_no) AS attempts,
+       (SELECT arg_max(problem, (requested_at, page_id)) FROM n WHERE n.window_id = e.window_id AND n.page_no = e.page_no) AS last_problem
+FROM e WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.window_id = e.window_id AND n.page_no = e.page_no AND n.problem IS NULL)
+"""
+
+MESSAGE_LINEAGE_SQL = f"""
+WITH f AS (SELECT * FROM ({_FLAT}) WHERE article_id IS NOT NULL),
+x AS ({DECODED_RECORDS_SQL}),
+place AS (SELECT article_id, page_id, pos FROM f
+          QUALIFY row_number() OVER (PARTITION BY article_id ORDER BY requested_at DESC, page_id DESC, pos) = 1),
+t AS (SELECT text, min(article_id) AS article_id
+      FROM (SELECT headline || ' ' || body AS text, article_id FROM f UNION ALL SELECT headline || body, article_id FROM f)
+      WHERE text IS NOT NULL GROUP BY text),
+m AS (SELECT x.topic, x.topic_partition, x.record_offset, coalesce(k.article_id, t.article_id) AS article_id,
+             CASE WHEN k.article_id IS NOT NULL THEN 'key' WHEN t.article_id IS NOT NULL THEN 'text' END AS matched_by
+      FROM x LEFT JOIN place k ON encode(CAST(k.article_id AS VARCHAR)) = x.key LEFT JOIN t ON t.text = x.text AND x.text <> '')
+SELECT m.*, place.page_id, place.pos FROM m LEFT JOIN place USING (article_id)
+"""

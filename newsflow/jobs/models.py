@@ -15,7 +15,7 @@ from newsflow.operators import codes
 from newsflow.operators import metrics as M
 from newsflow.operators.feed import article_table, article_versions
 from newsflow.operators.messages import decode_messages
-from newsflow.plans import backtest, training, tuning, versions
+from newsflow.plans import backtest, repair, training, tuning, versions
 from newsflow.plans import features as feat
 from newsflow.plans import models as mdl
 from newsflow.session import work_dir
@@ -304,6 +304,14 @@ def retrain_and_promote(spark: SparkSession, tables: str) -> DataFrame:
     return versions.retrain_and_promote(_corpus(spark, tables), arrived, live, store, "candidate")
 
 
+def code_backfill(spark: SparkSession, tables: str) -> DataFrame:
+    """A section code for every archived text that has none, from its copies or from naive Bayes."""
+    t = trained(spark, tables)
+    return repair.code_backfill(
+        _corpus(spark, tables), t.bundle, t.models["nb"], read_table(spark, tables, "section_names"), f"{work_dir(spark, 'backfill')}/corpus"
+    )
+
+
 def metrics_log(spark: SparkSession, tables: str) -> DataFrame:
     """Log two runs of the same training into one log table and return the whole log."""
     work = work_dir(spark, "metrics-log")
@@ -512,3 +520,14 @@ WITH rows AS (SELECT line_no, code, text, 'all' AS split FROM news_corpus WHERE
 """ + _TOKENS.split("cnt AS")[0].rstrip().rstrip(",") + """
 SELECT line_no, filtered FROM filt
 """
+
+CODE_BACKFILL_SQL = nb_sql(
+    CORPUS_ROWS_SQL + " UNION ALL SELECT line_no, code, text, 'gap' AS split FROM news_corpus WHERE code IS NULL AND text IS NOT NULL", "gap"
+) + """,
+votes AS (SELECT text, code FROM (SELECT text, code, count(*) AS n FROM news_corpus WHERE code IS NOT NULL AND text IS NOT NULL GROUP BY ALL)
+          QUALIFY row_number() OVER (PARTITION BY text ORDER BY n DESC, code) = 1),
+f AS (SELECT nb.line_no, coalesce(v.code, nb.predicted_code) AS code, CASE WHEN v.code IS NULL THEN 'model' ELSE 'copy' END AS source,
+             CASE WHEN v.code IS NULL THEN nb.probability END AS probability
+      FROM nb JOIN news_corpus c ON nb.line_no = c.line_no LEFT JOIN votes v ON c.text = v.text)
+SELECT f.line_no, f.code, s.category, f.source, f.probability FROM f LEFT JOIN section_names s ON f.code = s.code
+"""

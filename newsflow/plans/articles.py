@@ -38,7 +38,6 @@ def article_upsert(spark: SparkSession, pages: DataFrame, folder: str) -> DataFr
     """Merge the results of ``pages`` into the article table in ``folder``; returns the new table."""
     folder = folder.rstrip("/")
     v = _latest_version(spark, folder)
-    pages = feedsrc.distinct_pages(pages)
     current = None
     if v is not None:
         applied = spark.read.parquet(f"{folder}/v{v}/pages")
@@ -48,7 +47,7 @@ def article_upsert(spark: SparkSession, pages: DataFrame, folder: str) -> DataFr
     merged = merge_articles(current, article_versions(flat))
     nxt = 0 if v is None else v + 1
     merged.write.mode("overwrite").parquet(f"{folder}/v{nxt}/articles")
-    new_pages = pages.select("page_id")
+    new_pages = pages.select("page_id").distinct()
     if v is not None:
         new_pages = new_pages.unionByName(spark.read.parquet(f"{folder}/v{v}/pages"))
     new_pages.write.mode("overwrite").parquet(f"{folder}/v{nxt}/pages")

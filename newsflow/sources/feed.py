@@ -12,6 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsflow.operators.joins import bounded_broadcast
+
+#: Ids of pages that landed more than once are broadcast up to this number.
+MAX_REPEATED_PAGES = 1_000_000
+
 # Page problems, in the order they are tested.
 HTTP_ERROR = "http_error"
 NULL_PAYLOAD = "null_payload"
@@ -46,11 +51,13 @@ def _problem(http_status: Column, payload: Column, v: Column) -> Column:
 def distinct_pages(pages: DataFrame) -> DataFrame:
     """One row per page_id: a page that landed twice holds identical rows.
 
-    Whole-row ``distinct`` is a hash aggregate with map-side de-duplication; keeping
-    one row per page_id with ``first`` would fall back to a sort aggregate over the
-    payloads.
+    Few pages land twice, and page ids alone tell which.  Only those are compared and
+    shuffled; the payloads of all others stay in the task that reads them.
     """
-    return pages.distinct()
+    again = pages.groupBy("page_id").count().where("count > 1").select("page_id")
+    again = bounded_broadcast(again, MAX_REPEATED_PAGES)
+    once = pages.join(again, "page_id", "left_anti")
+    return once.unionByName(pages.join(again, "page_id", "left_semi").distinct())
 
 
 def parsed_pages(pages: DataFrame) -> DataFrame:
