@@ -9,6 +9,7 @@ result.
 from __future__ import annotations
 
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +24,9 @@ DEFAULT_CONF = {
 #: Spark's setting that removes a query's shuffle files as soon as the query ends.
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+#: Where the tables that ``store`` made in this process lie.
+_STORED: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
 
 def build_session(app_name: str, master: str | None = None, conf: dict | None = None) -> SparkSession:
     """A session with adaptive execution on and UTC as the session time zone."""
@@ -73,7 +77,16 @@ def store(df: DataFrame, name: str) -> DataFrame:
     before = spark.conf.get(SHUFFLE_CLEANUP, "false")
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    _STORED[stored] = path
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Remove the files of a table that ``store`` returned; nothing may read it, or what derives from it, again."""
+    sc = stored.sparkSession.sparkContext
+    path = sc._jvm.org.apache.hadoop.fs.Path(_STORED.pop(stored))
+    path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(path, True)
