@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from newsflow.operators.joins import bounded_broadcast
 from newsflow.session import store, work_dir
 
 MAGIC = "WARC/1.0\r\n"
@@ -23,6 +24,8 @@ PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 #: Smaller payloads are always stored in full.
 LEAST_SHARED = 1000
+#: Digests of repeated payloads, and pieces of records that hold the magic, are broadcast up to this number.
+BROADCAST_ROWS = 1_000_000
 
 
 def write(pages: DataFrame, path: str) -> None:
@@ -35,7 +38,8 @@ def write(pages: DataFrame, path: str) -> None:
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("payload"))
     rows = rows.withColumn("n", F.octet_length("payload")).withColumn("digest", F.sha1("payload"))
     same = rows.where(F.col("n") >= LEAST_SHARED).groupBy("digest").agg(F.max("page_id").alias("first"), F.count(F.lit(1)).alias("copies"))
-    rows = rows.join(same.where("copies > 1").select("digest", "first"), "digest", "left")
+    same = bounded_broadcast(same.where("copies > 1").select("digest", "first"), BROADCAST_ROWS)
+    rows = rows.join(same, "digest", "left")
     revisit = F.coalesce(F.col("first") != F.col("page_id"), F.lit(False))
     block = F.concat(F.lit(HTTP), F.when(revisit, "").otherwise(F.col("payload")))
     named = lambda id_: F.concat(F.lit("<urn:page:"), id_.cast("string"), F.lit(">"))
@@ -117,12 +121,19 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     # Pieces inside a record belong to it: the last record start at or before each piece.
     starts = records.select("file", "block", "i", F.lit(True).alias("record"))
     owner = F.last(F.when(F.col("record"), F.col("start")), ignorenulls=True).over(Window.partitionBy("file").orderBy("start"))
-    owned = placed.join(starts, ["file", "block", "i"], "left").withColumn("owner", owner).where("owner is not null").select("file", "block", "i", "owner", "start", "need")
-    whole = pieces.select("file", "block", "i", "raw").join(owned, ["file", "block", "i"]).groupBy("file", "owner").agg(
+    owned = placed.join(starts, ["file", "block", "i"], "left").withColumn("owner", owner).select("file", "block", "i", "owner", "start")
+    # A record without magic inside is one piece and stays where it is; only the others are moved.
+    pieces_of = F.count(F.lit(1)).over(Window.partitionBy("file", "owner"))
+    rest = store(owned.withColumn("n", pieces_of).where("owner is null or n > 1").drop("n"), "several")
+    rest = bounded_broadcast(rest, BROADCAST_ROWS)
+    place = ["file", "block", "i"]
+    cut = lambda raw, need: F.substring(raw, F.lit(1), need.cast("int") - 4).cast("string").alias("record")
+    single = pieces.select(*place, "need", "raw").join(rest, place, "left_anti").select(cut(F.col("raw"), F.col("need")))
+    several = pieces.select(*place, "need", "raw").join(rest.where("owner is not null"), place).groupBy("file", "owner").agg(
         F.sort_array(F.collect_list(F.struct("start", "raw", "need"))).alias("parts")
     )
     raw = F.aggregate("parts", F.lit(None).cast("binary"), lambda a, p: F.when(a.isNull(), p["raw"]).otherwise(F.concat(a, F.lit(MAGIC.encode()), p["raw"])))
-    record = whole.select(F.substring(raw, F.lit(1), F.col("parts")[0]["need"].cast("int") - 4).cast("string").alias("record"))
+    record = single.unionByName(several.select(cut(raw, F.col("parts")[0]["need"])))
     head = F.substring_index("record", "\r\n\r\n", 1)
     field = lambda name: F.nullif(F.regexp_extract(F.col("head"), rf"(?m)^{name}: ([^\r\n]*)", 1), F.lit(""))
     return record.withColumn("head", head).select(
