@@ -119,39 +119,54 @@ class MergeReplay:
         return dict(zip(found.tolist(), (x.tolist() for x in np.split(places[order], first[1:])), strict=True)) if len(found) else {}
 
 
+#: Words remembered by a task.
+REMEMBERED = 200_000
+
+
 @functools.lru_cache(maxsize=2)
 def _table(tokens: tuple[bytes, ...]) -> WordTable:
-    return WordTable(MergeReplay(list(tokens)))
+    return WordTable(MergeReplay(list(tokens)), REMEMBERED)
+
+
+def _encoded(batches: Iterator[pa.RecordBatch], tokens: tuple[bytes, ...], key: str) -> Iterator[pa.RecordBatch]:
+    table = _table(tokens)
+    for batch in batches:
+        ids = encode_texts(batch.column(1).to_pylist(), table)
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], [key, "ids"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], tokens: tuple[bytes, ...], key: str) -> Iterator[pa.RecordBatch]:
+    flat = np.frombuffer(b"".join(tokens), np.uint8)
+    lengths = np.array([len(t) for t in tokens])
+    starts = np.cumsum(lengths) - lengths
+    for batch in batches:
+        out = []
+        for raw in batch.column(1):
+            ids = np.frombuffer(raw.as_buffer() or b"", "<u4")
+            out.append(gather(flat, starts[ids], lengths[ids]).tobytes())
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out, pa.binary())], [key, "ids", "bytes"])
 
 
 def encode(df: DataFrame, tokens: list[bytes], key: str = "doc_id", text: str = "text") -> DataFrame:
     """``(key, ids binary)`` for every row of ``df``; other columns are not read."""
     vocabulary = df.sparkSession.sparkContext.broadcast(tuple(tokens))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _table(vocabulary.value)
-        for batch in batches:
-            ids = encode_texts(batch.column(1).to_pylist(), table)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], [key, "ids"])
-
     kind = df.schema[key].dataType.simpleString()
-    return df.select(key, text).mapInArrow(run, f"`{key}` {kind}, ids binary")
+    return df.select(key, text).mapInArrow(lambda b: _encoded(b, vocabulary.value, key), f"`{key}` {kind}, ids binary")
 
 
 def decode(df: DataFrame, tokens: list[bytes], key: str = "doc_id") -> DataFrame:
     """``(key, ids, bytes binary)``: the bytes that the ids of each row stand for."""
     vocabulary = df.sparkSession.sparkContext.broadcast(tuple(tokens))
+    kind = df.schema[key].dataType.simpleString()
+    return df.select(key, "ids").mapInArrow(lambda b: _decoded(b, vocabulary.value, key), f"`{key}` {kind}, ids binary, bytes binary")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        flat = np.frombuffer(b"".join(vocabulary.value), np.uint8)
-        lengths = np.array([len(t) for t in vocabulary.value])
-        starts = np.cumsum(lengths) - lengths
-        for batch in batches:
-            out = []
-            for raw in batch.column(1):
-                ids = np.frombuffer(raw.as_buffer() or b"", "<u4")
-                out.append(gather(flat, starts[ids], lengths[ids]).tobytes())
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out, pa.binary())], [key, "ids", "bytes"])
 
+def round_trip(df: DataFrame, tokens: list[bytes], key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``(key, ids, bytes)``: every text encoded and decoded again, in one Python worker per task."""
+    vocabulary = df.sparkSession.sparkContext.broadcast(tuple(tokens))
     kind = df.schema[key].dataType.simpleString()
-    return df.select(key, "ids").mapInArrow(run, f"`{key}` {kind}, ids binary, bytes binary")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _decoded(_encoded(batches, vocabulary.value, key), vocabulary.value, key)
+
+    return df.select(key, text).mapInArrow(run, f"`{key}` {kind}, ids binary, bytes binary")

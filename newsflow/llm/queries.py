@@ -33,7 +33,7 @@ def main_text(spark: SparkSession, tables: str) -> DataFrame:
 def byte_pair_tokens(spark: SparkSession, tables: str) -> DataFrame:
     """Encode and decode every document; digests of the ids and of the decoded bytes."""
     tokens = bpe.read_ranks(spark, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    coded = bpe.decode(bpe.encode(read_table(spark, tables, "documents"), tokens), tokens)
+    coded = bpe.round_trip(read_table(spark, tables, "documents"), tokens)
     return coded.select(
         "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"),

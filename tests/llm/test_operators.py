@@ -33,9 +33,11 @@ def test_encoding_equals_tiktoken():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, open(path, "rb"))}
     expected = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-    table = WordTable(bpe.MergeReplay(sorted(ranks, key=ranks.get)))
     texts = odd_texts()
-    assert [np.frombuffer(x, "<u4").tolist() for x in encode_texts(texts, table)] == [expected.encode_ordinary(t or "") for t in texts]
+    for limit in (400_000, 3):  # the smaller table starts afresh again and again
+        table = WordTable(bpe.MergeReplay(sorted(ranks, key=ranks.get)), limit)
+        found = [x for i in range(0, len(texts), 20) for x in encode_texts(texts[i:i + 20], table)]
+        assert [np.frombuffer(x, "<u4").tolist() for x in found] == [expected.encode_ordinary(t or "") for t in texts]
 
 
 def test_decoding_returns_the_text(spark):
@@ -45,6 +47,8 @@ def test_decoding_returns_the_text(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     out = {r.doc_id: bytes(r.bytes).decode() for r in bpe.decode(bpe.encode(docs, tokens), tokens).collect()}
     assert out == {i: t or "" for i, t in enumerate(texts)}
+    assert bpe.round_trip(docs, tokens).exceptAll(bpe.decode(bpe.encode(docs, tokens), tokens)).count() == 0
+    assert bpe.round_trip(docs.limit(0), tokens).count() == 0
 
 
 def test_main_text_leaves_out_what_is_around():
