@@ -24,6 +24,7 @@ Texts with equal sets are one node throughout, named by a 64-bit hash of the set
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ from pyspark.sql import functions as F
 from newsflow.llm.words import powers
 from newsflow.operators.components import connected_components
 from newsflow.operators.joins import bounded_broadcast
-from newsflow.session import store
+from newsflow.session import discard, store
 
 U = np.uint64
 DEALS = 12
@@ -42,6 +43,8 @@ BROADCAST_ROWS = 1_000_000
 #: Sets that share a signature are compared in blocks of about this many.
 BLOCK_ROWS = 2048
 SKETCH_BITS = 2048
+#: Signatures are compared in so many passes, each over its own share of them, which bounds the disk that their shuffle takes.
+PASSES = 4
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -191,8 +194,11 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _repeats(rows: DataFrame) -> DataFrame:
     """The distinct rows of ``(signature, node)`` whose signature occurs more than once."""
-    ordered = rows.repartition("signature").sortWithinPartitions("signature")
-    return store(ordered.mapInArrow(_repeated, "signature bigint, node bigint").distinct(), "repeated")
+    found = []
+    for i in range(PASSES):
+        share = rows.where(F.pmod("signature", F.lit(PASSES)) == i).repartition("signature").sortWithinPartitions("signature")
+        found.append(store(share.mapInArrow(_repeated, "signature bigint, node bigint").distinct(), "repeated"))
+    return reduce(DataFrame.unionByName, found)
 
 
 def sketch(items: np.ndarray) -> np.ndarray:
@@ -283,10 +289,11 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     linked with nothing; one with fewer than ``width`` words has one shingle.
     """
     signed = store(_signed(docs, width, percent), "signed")
-    ids = signed.select("doc_id", "n_shingles", "node")
+    ids = store(signed.select("doc_id", "n_shingles", "node"), "ids")
     first = store(ids.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "nodes")
     flat = signed.select(F.explode("signatures").alias("signature"), "node")
     shared = _repeats(flat)
+    discard(signed)  # the signatures take more room than all that follows
     wanted = shared.select("node").distinct()
     sets = store(_sets(docs, first.join(wanted, "node"), width), "sets")
     roots = _groups(shared, sets, percent)
