@@ -29,6 +29,8 @@ from newsflow.session import work_dir
 
 #: Ranks within one length are counted in this many parts, so that a frequent length is no single task's work.
 RANK_PARTS = 256
+#: Words encoded in one call, whose results are large, and words remembered by a task.
+TOGETHER, REMEMBERED = 2048, 200_000
 
 
 @functools.lru_cache(maxsize=2)
@@ -38,11 +40,13 @@ def _table(definition: str) -> WordTable:
     tokenizer.encode_special_tokens = True
 
     def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        ids = []
+        for i in range(0, len(words), TOGETHER):
+            ids += [e.ids for e in tokenizer.encode_batch_fast(words[i:i + TOGETHER], add_special_tokens=False)]
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         return np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum())), lengths
 
-    return WordTable(encode)
+    return WordTable(encode, REMEMBERED)
 
 
 def pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 1024) -> DataFrame:
