@@ -5,9 +5,13 @@ Each stage gets what the stage before kept, written as Parquet and read again.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newsflow.llm import packing, privacy, quality, queries, similarity, toxicity
+from newsflow.operators.joins import bounded_broadcast
 from newsflow.session import store
 from newsflow.sources.tables import read_table
 
@@ -15,11 +19,13 @@ from newsflow.sources.tables import read_table
 def good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that pass the current quality policy.
 
-    The ledger is stored before it is filtered: a filter on computed columns would have
-    the optimizer evaluate the measurements once more for each of their uses.
+    The optimizer would move a filter on computed columns below them and so evaluate the
+    measurements once more for each of their uses.  It moves none past a row number that
+    the filter reads too.  Null and empty texts have no words and are judged as such.
     """
-    ledger = store(quality.ledger(docs.withColumn("_text", docs["text"]), "_text").select(*docs.columns, "failed"), "ledger")
-    return ledger.where(quality.passes("v1")).select(docs.columns)
+    measured, row = (next(n for i in count() if (n := f"{name}_{i}") not in docs.columns) for name in ("measured", "row"))
+    ledger = quality.ledger(docs.withColumn(measured, docs["text"]), measured).withColumn(row, F.monotonically_increasing_id())
+    return ledger.where(quality.passes("v1") & (F.col(row) >= 0)).select(docs.columns)
 
 
 def harmless_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -31,8 +37,8 @@ def harmless_documents(spark: SparkSession, docs: DataFrame, tables: str) -> Dat
 
 def different_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of each group of near copies."""
-    groups = similarity.similar_groups(docs)
-    first = groups.where("doc_id = component_id").select("doc_id")
+    groups = store(similarity.similar_groups(docs), "groups")
+    first = bounded_broadcast(groups.where("doc_id = component_id").select("doc_id"), similarity.BROADCAST_ROWS)
     return docs.join(first, "doc_id", "left_semi").select(docs.columns)
 
 
