@@ -60,7 +60,8 @@ def embedding_duplicates(spark: SparkSession, tables: str) -> DataFrame:
 def quality_ledger(spark: SparkSession, tables: str) -> DataFrame:
     """Measurements, failure bits and the current policy's verdict for every document."""
     rows = quality.ledger(read_table(spark, tables, "documents").select("doc_id", "text"))
-    return rows.withColumn("base_failed", ~quality.passes("base")).withColumn("kept", quality.passes("v1"))
+    rows = rows.withColumn("base_failed", ~quality.passes("base")).withColumn("kept", quality.passes("v1"))
+    return rows.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_lines", "failed")
 
 
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:

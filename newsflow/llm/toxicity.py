@@ -185,6 +185,8 @@ def _fit_words(texts: list[str], toxic: np.ndarray, landmarks: int, seed: int) -
     rest = sorted(set(seen[0]) - set(marked))
     rng = np.random.default_rng(seed)
     marks = marked + [rest[i] for i in rng.choice(len(rest), min(len(rest), landmarks - len(marked)), replace=False)]
+    if not marks:  # no text has a word of three letters
+        return Model(np.zeros(SYMBOLS**3, np.float32), 0.0)
     words_of, codes, values = _codes(marks)
     used, at = np.unique(codes, return_inverse=True)
     basis = np.bincount(words_of * len(used) + at, values, len(marks) * len(used)).reshape(len(marks), -1)
@@ -227,13 +229,15 @@ def _calibrate(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 
 def fit(texts: list[str], toxic: list[int], landmarks: int = 256, seed: int = 7) -> Model:
-    """The model for labelled texts; both labels must occur.
+    """The model for labelled texts.
 
     The calibration uses margins of documents that the words' weights were not fitted on.
+    Without texts of both labels there is nothing to tell apart, and every text scores
+    close to 0.
     """
     y = np.array(toxic, float)
     if len(set(toxic)) < 2:
-        raise ValueError("fit needs texts of both labels")
+        return Model(np.zeros(SYMBOLS**3, np.float32), 0.0, np.array([-30.0, 0, 0, 0, 0]))
     fold = np.zeros(len(y), int)
     for label in (0, 1):
         own = np.flatnonzero(y == label)

@@ -209,6 +209,13 @@ def test_toxicity_finds_altered_insults():
     assert 0 <= model.score(None) < 0.3
 
 
+@pytest.mark.parametrize(("texts", "labels"), [([], []), (["some words here"] * 3, [1, 1, 1]), (["a", "b", "", "c"], [0, 1, 0, 1]), (["harmless words", "awful words"], [0, 1])])
+def test_toxicity_learns_from_any_labels(texts, labels):
+    model = toxicity.fit(texts, labels)
+    assert all(0 <= model.score(t) <= 1 for t in (None, "", "some words", "a"))
+    assert len(set(labels)) == 2 or model.score("some words") < 0.01
+
+
 @pytest.mark.parametrize("operator", [
     lambda d: similarity.similar_groups(d), lambda d: quality.ledger(d), lambda d: privacy.replace(d, "k"),
 ])
