@@ -9,6 +9,7 @@ import base64
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -81,6 +82,33 @@ def test_main_text_keeps_short_parts_beside_a_long_one():
     assert plain.count("Words") == 43 and "Short" in plain and "Other" in plain
 
 
+def test_main_text_leaves_out_readers_and_copyright_lines():
+    comment = "<article class=comment><p>I like, this, very, much, indeed, and more so.</p></article>"
+    rights = "<p>© 2020 A company with quite a long name, and all of its many rights are reserved in every country</p>"
+    story = "<p>One, with words.</p><p class='notice-of-death'>Two, with more.</p><div class='related-work'><p>Three, and the end.</p></div>"
+    want = "One, with words.\n\nTwo, with more.\n\nThree, and the end."
+    for page in (
+        f"<article>{story}<section class='related-posts'><p>Other, things</p></section>{comment * 3}</article>{rights}",
+        f"<div>{story}</div><section class=comments>{comment.replace(' class=comment', '') * 5}</section>{rights}",
+        f"<div>{story}</div><section>{comment * 5}</section>{rights}",
+    ):
+        assert html.main_text(f"<html><body>{page}</body></html>") == want
+
+
+def test_main_text_of_deeply_nested_pages_takes_time_by_length():
+    start = time.process_time()
+    assert html.main_text("<div>" * 50_000 + "<p>One, two") == "One, two"
+    assert html.main_text("<div class=comments>" * 20_000 + "<p>One, two" + "</b></section>" * 20_000) == "One, two"
+    assert time.process_time() - start < 20
+
+
+def test_pages_keep_their_other_columns(spark):
+    rows = [(1, "kept", "<p>One, two</p>", "old"), (2, None, None, None)]
+    pages = spark.createDataFrame(rows, "page_id long, points string, html string, text string")
+    assert sorted(map(tuple, html.extract(pages).collect())) == [(1, "kept", "One, two"), (2, None, "")]
+    assert html.extract(pages.limit(0)).count() == 0
+
+
 def test_quality_measurements(spark):
     texts = [None, "", "a b\n\na b\n", "x " * 30, "one two three four five six seven eight nine " * 2, "# a|b\n \n \n# a|b"]
     rows = quality.measure(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
