@@ -1,48 +1,89 @@
 """Replace personal data by surrogates of the same type and format.
 
 Detected entities are e-mail and IP addresses, phone, card, account and social security
-numbers, access tokens, and names after a title, with every later or earlier mention of such
-a name in the same text.  The same entity always gets the same
-surrogate under one key, in every document, so references stay intact.  Digits pass through
-a keyed permutation, which keeps different numbers of one format different.  Each part of a
-name has a surrogate of its own, with or without a title or first name before it, in the same
-script, case and ending.  Other surrogates come from a keyed hash, and a check
-over all distinct entities proves that no two share one before any text is changed.
+numbers, access tokens, street addresses, dates of birth, and names after a title or with
+a common given name, with every later or earlier mention of such a name in the same text.
+The same entity always gets the same surrogate under one key, in every document, so
+references stay intact.  Digits pass through a keyed permutation and dates are shifted by
+a keyed number of days, which keeps different ones different.  Each part of a name has a
+surrogate of its own, in the same script, gender, case and position.  It comes from a keyed
+hash; over all distinct entities, those that would share one get longer surrogates, and a
+check proves that no two are left before any text is changed.
+
+Names in Han characters and Hangul are found where they stand alone.  A name that is also
+an ordinary word, like "Will", is no mention at the start of a sentence.
 
 Everything is an SQL expression within a row; only distinct entities are ever shuffled.
 """
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsflow.session import discard, store
+
 TITLES = (
     "Mr|Mrs|Ms|Miss|Mx|Mister|Dr|Doctor|Prof|Professor|Sir|Lady|Lord|Rev|Herr|Herrn|Frau|Monsieur|Madame|Mademoiselle|Mme|Mlle|"
     "Señor|Señora|Señorita|Sr|Sra|Srta|Doña|Господин|Госпожа|Доктор|Профессор"
 )
 TITLE = rf"(?<!\p{{L}})(?:(?:{TITLES})(?:\.\s*|\s+))+"
+#: Common given names that are not ordinary words as well.
+FEMALE = (
+    "Mary Patricia Jennifer Linda Elizabeth Barbara Susan Jessica Sarah Karen Lisa Nancy Margaret Sandra Ashley Emily "
+    "Donna Michelle Carol Amanda Melissa Deborah Stephanie Rebecca Laura Sharon Cynthia Kathleen Amy Angela Anna Emma "
+    "Nicole Helen Samantha Katherine Christine Rachel Carolyn Janet Maria Catherine Heather Diane Olivia Julie Victoria "
+    "Lauren Kelly Christina Jane Alice Julia Sophie Marie Claire Ingrid Ursula Carmen Елена Ольга Анна Мария Наталья Татьяна"
+).split()
+MALE = (
+    "James John Robert Michael David William Richard Joseph Thomas Charles Christopher Daniel Matthew Anthony Steven Paul "
+    "Andrew Joshua Kenneth Kevin Brian George Timothy Ronald Edward Jason Jeffrey Ryan Jacob Gary Nicholas Eric Jonathan "
+    "Stephen Larry Justin Scott Brandon Benjamin Samuel Gregory Alexander Patrick Raymond Dennis Jerry Tyler Aaron Peter "
+    "Adam Henry Nathan Walter Harold Carl Arthur Roger Luca Hans Jürgen Klaus Pierre Juan José Carlos Luis Pedro "
+    "Иван Сергей Александр Дмитрий Никита Илья"
+).split()
+#: Names that are ordinary words at the start of a sentence.
+ORDINARY = "Will|May|Mark|Hope|Grace|Art|Rich|Young|Long|Short|Little|Good|Best|Love|Day|Black|White|Green|Price|Page|Rose|Bill|Frank|Cook"
+EAST_ASIAN = r"[\p{IsHan}\p{IsHangul}]"
+CASELESS = r"[\p{IsHan}\p{IsHangul}\p{IsArabic}\p{IsHebrew}]"
 #: One part of a name; "O'Neil" and "Smith-Jones" have two.
-PART = r"(?<![\p{L}\p{M}])\p{Lu}[\p{L}\p{M}]*+"
-FULL_PART = r"\p{Lu}[\p{L}\p{M}]*+(?:['’-]\p{Lu}[\p{L}\p{M}]*+)*+"
+PART = rf"(?<![\p{{L}}\p{{M}}])(?:\p{{Lu}}[\p{{L}}\p{{M}}]*+|{CASELESS}++)"
+MENTION = rf"(?!(?<=(?:^|[.!?:\n\"“”«»])\s?)(?:{ORDINARY})\b){PART}"
+FULL_PART = rf"(?:\p{{Lu}}[\p{{L}}\p{{M}}]*+(?:['’-]\p{{Lu}}[\p{{L}}\p{{M}}]*+)*+|{CASELESS}++)"
+PARTICLES = "(?:(?:van|von|der|den|de|del|di|la|le) ){0,2}"
+PERSON = rf"(?<![\p{{L}}\p{{M}}])(?=\p{{Lu}}\p{{Ll}}++ [\p{{Lu}}vd])(?:{'|'.join(FEMALE + MALE)}) (?:\p{{Lu}}\. ?){{0,2}}{PARTICLES}(?=\p{{Lu}}[\p{{L}}'’]){FULL_PART}"
+NAMED = f"^(?:{TITLE}|{PERSON}$)"
+STREETS = "Street|Avenue|Road|Lane|Drive|Boulevard|Court|Square|Terrace|Crescent|St|Ave|Rd|Blvd"
+STREET_ENDS = "straße|strasse|gasse|allee|str\\."
+STREET = rf"\b\d{{1,5}} (?:\p{{Lu}}\p{{L}}++ ){{1,3}}?(?:{STREETS})\b|\b\p{{Lu}}\p{{L}}*?(?:{STREET_ENDS}) \d{{1,4}}\b"
+STREET_NAME = rf"(?<!\p{{L}})(?!(?:{STREETS})\b)\p{{Lu}}\p{{L}}*?(?=(?:{STREET_ENDS}) |(?!\p{{L}}))"
+DATE = r"(?:\d{4}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])|(?:0?[1-9]|[12]\d|3[01])(?:\.(?:0?[1-9]|1[0-2])\.|/(?:0?[1-9]|1[0-2])/)\d{4})"
+HEX = "[0-9A-Fa-f]{1,4}"
 #: What is looked for, first match first; Java patterns without groups that capture.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
     "token": r"\b(?=[A-Fa-f]*[0-9])(?=[0-9]*[A-Fa-f])[0-9A-Fa-f]{32,128}\b",
     "ip": r"\b(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)\b(?!\.\d)",
+    "ipv6": rf"(?<![\w:.])(?={HEX}:)(?=[A-Fa-f:]*\d)(?:{HEX}(?::{HEX}){{7}}|{HEX}(?::{HEX}){{0,5}}::(?:{HEX}(?::{HEX}){{0,5}})?)(?![\w:])",
+    "birth": rf"(?=\d)(?<=\b(?:born|born on|Born|Born on|date of birth|Date of birth|DOB|geboren am|geb\.)[: ]{{1,2}}){DATE}\b",
     "account": r"\b[A-Z]{2}\d{2}(?: ?\d{4}){3,7}(?: ?\d{1,3})?\b",
-    "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){1,4}\b|\(\d{3}\) ?\d{3}[ .-]\d{4}\b|\b\d{3}[.-]\d{3}[.-]\d{4}\b",
+    "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){1,4}\b|\(\d{3}\) ?\d{3}[ .-]\d{4}\b|\b\d{3}[.-]\d{3}[.-]\d{4}\b|\b0\d{2,4}[ /-]\d{5,8}\b",
     "ssn": r"\b\d{3}-\d{2}-\d{4}\b",
     "card": r"\b\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}\b",
-    "name": rf"{TITLE}(?:\p{{Lu}}\. ?){{0,2}}{FULL_PART}(?: (?:(?:van|von|der|den|de|del|di|la|le) ){{0,2}}{FULL_PART}){{0,2}}",
+    "name": rf"{TITLE}(?:\p{{Lu}}\. ?){{0,2}}{FULL_PART}(?: {PARTICLES}{FULL_PART}){{0,2}}",
+    "person": PERSON,
+    "street": STREET,
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 #: What every entity has; texts without it need no closer look.
-HINT = rf"@|\d\d|\d\.\d|{TITLE}|[0-9A-Fa-f]{{32}}"
-SYLLABLES = {
-    "latin": ("ba be bi bo da de di do", "ka ke ki ko la le li lo", "ma me mi mo na ne ni no", "ra re ri ro sa se si so"),
-    "cyrillic": ("ба бе би бо да де ди до", "ка ке ки ко ла ле ли ло", "ма ме ми мо на не ни но", "ра ре ри ро са се си со"),
-}
+HINT = rf"@|\d\d|\d\.\d|::|:{HEX}:|\d \p{{Lu}}|(?:{STREET_ENDS}) \d|{TITLE}|[0-9A-Fa-f]{{32}}|{PERSON}"
+#: Per script eight consonants and four vowels for syllables, and the ends of men's and women's names.
+LETTERS = {"Cyrillic": "бдклмнрсаеиова", "Greek": "βδκλμνρσαειονα", "Arabic": "بدكلمنرساويهنة", "Hebrew": "בדקלמנרסאויהנה"}
+LATIN = "bdklmnrsaeiona"
+#: Up to so many names with a clashing surrogate are listed; if there are more, all names get longer ones.
+LISTED = 10_000
 
 
 def _let(value: Column, body) -> Column:
@@ -93,29 +134,65 @@ def _exchanged(text: Column, pattern: str, body) -> Column:
     return F.array_join(F.zip_with(F.split(text, pattern, -1), instead, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
 
 
-def _syllables(digest: Column, script: str) -> Column:
-    """Eight syllables' worth of a digest as a capitalised word."""
-    table = F.array(*(F.lit(s) for s in " ".join(SYLLABLES[script]).split()))
-    picks = [F.element_at(table, (F.pmod(F.conv(F.substring(digest, 2 * i + 1, 2), 16, 10).cast("int"), F.lit(32)) + 1).cast("int")) for i in range(8)]
-    return F.initcap(F.concat(*picks))
+def _number(digest: Column, at: int, digits: int) -> Column:
+    return F.conv(F.substring(digest, at + 1, digits), 16, 10).cast("int")
+
 
+def _syllables(digest: Column, letters: Column, start: int) -> Column:
+    """Eight syllables' worth of a digest."""
+    pairs = []
+    for i in range(8):
+        n = _number(digest, start + 2 * i, 2)
+        pairs += [F.substring(letters, n % 8 + 1, F.lit(1)), F.substring(letters, F.shiftright(n, 3) % 4 + 9, F.lit(1))]
+    return F.concat(*pairs)
 
-def part_surrogate(part: Column, key: str) -> Column:
-    """The replacement of one part of a name; an initial becomes an initial."""
-    who, low = _hash(key, F.lower(part)), F.lower(part)
-    cyrillic = F.concat(_syllables(who, "cyrillic"), F.when(low.rlike("[ая]$"), "ва").otherwise("в"))
-    latin = F.concat(_syllables(who, "latin"), F.when(low.endswith("a"), "na").otherwise("n"))
-    word = F.when(part.rlike(r"\p{IsCyrillic}"), cyrillic).otherwise(latin)
-    return F.when(F.length(part) == 1, F.substring(word, 1, 1)).when(F.upper(part) == part, F.upper(word)).otherwise(word)
+
+def _characters(digest: Column, first: int, size: int, start: int) -> Column:
+    """Three characters of a block of the character set."""
+    codes = (F.lpad(F.hex(_number(digest, start + 5 * i, 5) % size + first), 4, "0") for i in range(3))
+    return F.decode(F.unhex(F.concat(*codes)), "UTF-16BE")
+
+
+def part_surrogate(part: Column, key: str, clashing: list[str] | None = ()) -> Column:
+    """The replacement of one part of a name; an initial becomes an initial.
+
+    The lower-case names in ``clashing`` get longer ones, or all names if it is None.
+    """
+    low = F.lower(part)
+    longer = F.lit(True) if clashing is None else low.isin(*clashing) if clashing else F.lit(False)
+    letters = F.lit(LATIN)
+    for script, own in LETTERS.items():
+        letters = F.when(part.rlike(rf"\p{{Is{script}}}"), own).otherwise(letters)
+    female = low.isin(*(x.lower() for x in FEMALE)) | low.rlike("[aаяαάةה]$") & ~low.isin(*(x.lower() for x in MALE))
+
+    def word(who: Column) -> Column:
+        spelled = _let(letters, lambda x: F.concat(
+            _syllables(who, x, 0), F.when(longer, _syllables(who, x, 16)).otherwise(""), F.substring(x, F.lit(13), F.when(female, 2).otherwise(1)),
+        ))
+        han, hangul = (F.concat(_characters(who, *block, 0), F.when(longer, _characters(who, *block, 15)).otherwise("")) for block in ((0x4E00, 20_480), (0xAC00, 11_172)))
+        return F.when(part.rlike(r"\p{IsHan}"), han).when(part.rlike(r"\p{IsHangul}"), hangul).otherwise(F.initcap(spelled))
+
+    return _let(_let(_hash(key, low), word), lambda w: (
+        F.when(part.rlike(CASELESS), w).when(F.length(part) == 1, F.substring(w, 1, 1)).when(F.upper(part) == part, F.upper(w)).otherwise(w)
+    ))
 
 
 def _name_parts(entity: Column) -> Column:
     """The parts of a name after its title, without initials; none for other entities."""
     parts = F.regexp_extract_all(F.regexp_replace(entity, f"^{TITLE}", ""), F.lit(PART), F.lit(0))
-    return F.when(entity.rlike(f"^{TITLE}"), F.filter(parts, lambda x: F.length(x) > 1)).otherwise(F.array().cast("array<string>"))
+    return F.when(entity.rlike(NAMED), F.filter(parts, lambda x: (F.length(x) > 1) | x.rlike(CASELESS))).otherwise(F.array().cast("array<string>"))
+
 
+def _shifted(date: Column, key: str) -> Column:
+    """A date so many days earlier as the key says, in the same format; null if there is no such day."""
+    parts = F.split(date, "[./-]")
+    iso = date.contains("-")
+    day = F.when(iso, date).otherwise(F.concat_ws("-", parts[2], F.lpad(parts[1], 2, "0"), F.lpad(parts[0], 2, "0"))).try_cast("date")
+    earlier = F.date_sub(day, 400 + zlib.crc32(key.encode()) % 3000)
+    return F.when(iso, F.date_format(earlier, "yyyy-MM-dd")).when(date.contains("/"), F.date_format(earlier, "dd/MM/yyyy")).otherwise(F.date_format(earlier, "dd.MM.yyyy"))
 
-def surrogate(entity: Column, key: str) -> Column:
+
+def surrogate(entity: Column, key: str, clashing: list[str] | None = ()) -> Column:
     """The replacement of one detected entity."""
 
     def same_case(text: Column) -> Column:
@@ -127,11 +204,15 @@ def surrogate(entity: Column, key: str) -> Column:
     token = same_case(F.substring(F.concat(digest, _hash(key + "+", low)), F.lit(1), F.length(entity)))
     ip = _permuted_ip(entity, key)
     title = F.regexp_extract(entity, f"^{TITLE}", 0)
-    person = F.concat(title, _exchanged(F.regexp_replace(entity, f"^{TITLE}", ""), PART, lambda x: part_surrogate(x, key)))
+    person = F.concat(title, _exchanged(F.regexp_replace(entity, f"^{TITLE}", ""), PART, lambda x: part_surrogate(x, key, clashing)))
     number = _let(F.regexp_replace(entity, r"\D", ""), lambda d: _formatted(entity, _permuted(d, key)))
+    street = _exchanged(number, STREET_NAME, lambda x: part_surrogate(x, key, clashing))
+    ipv6 = same_case(F.concat(F.lit("2001:db8"), *(F.concat(F.lit(":"), F.substring(digest, 4 * i + 1, 4)) for i in range(6))))
     return (
         F.when(entity.contains("@"), email).when(entity.rlike(f"^(?:{PATTERNS['token']})$"), token)
-        .when(entity.rlike(f"^(?:{PATTERNS['ip']})$"), ip).when(entity.rlike(f"^{TITLE}"), person).otherwise(number)
+        .when(entity.rlike(f"^(?:{PATTERNS['ip']})$"), ip).when(entity.rlike(NAMED), person)
+        .when(entity.rlike(f"^(?:{STREET})$"), street).when(entity.rlike(f"^(?:{PATTERNS['ipv6']})$"), ipv6)
+        .when(entity.rlike(f"^{DATE}$"), F.coalesce(_shifted(entity, key), number)).otherwise(number)
     )
 
 
@@ -154,42 +235,51 @@ def entities(docs: DataFrame, text: str = "text") -> DataFrame:
     return found.groupBy("entity").agg(F.count(F.lit(1)).alias("n"))
 
 
-def clashes(found: DataFrame, key: str) -> DataFrame:
-    """Surrogates that stand for several entities or parts of names, whatever their case."""
-    name = F.col("entity").rlike(f"^{TITLE}")
-    whole = found.where(~name).select("entity", surrogate(F.col("entity"), key).alias("surrogate"))
-    parts = found.where(name).select(F.explode(_name_parts(F.col("entity"))).alias("entity")).distinct()
-    both = whole.unionByName(parts.select("entity", part_surrogate(F.col("entity"), key).alias("surrogate")))
+def clashes(found: DataFrame, key: str, clashing: list[str] | None = ()) -> DataFrame:
+    """``(entity)``: entities and parts of names, in lower case, that share a surrogate with another."""
+    entity = F.col("entity")
+    name, street = entity.rlike(NAMED), entity.rlike(f"^(?:{STREET})$")
+    whole = found.where(~name & ~street & ~entity.rlike(f"^{DATE}$")).select("entity", surrogate(entity, key, clashing).alias("surrogate"))
+    words = F.when(street & ~name, F.regexp_extract_all(entity, F.lit(STREET_NAME), F.lit(0))).otherwise(_name_parts(entity))
+    parts = found.where(name | street).select(F.explode(words).alias("entity")).distinct()
+    both = whole.unionByName(parts.select("entity", part_surrogate(entity, key, clashing).alias("surrogate")))
     named = both.select(F.lower("entity").alias("entity"), F.lower("surrogate").alias("surrogate")).distinct()
-    return named.groupBy("surrogate").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("surrogate")
+    shared = named.groupBy("surrogate").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return named.join(shared, "surrogate", "left_semi").select("entity")
+
+
+def longer_names(found: DataFrame, key: str) -> list[str] | None:
+    """The names that need longer surrogates to keep all entities apart; None means all names."""
+    listed = [r.entity for r in clashes(found, key).limit(LISTED + 1).collect()]
+    if not listed:
+        return []
+    clashing = listed if len(listed) <= LISTED else None
+    if not clashes(found, key, clashing).isEmpty():
+        raise ValueError("different entities share a surrogate of full length; choose another key")
+    return clashing
 
 
-def replace(docs: DataFrame, key: str, text: str = "text", attempts: int = 8) -> DataFrame:
+def replace(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with surrogates in place of all entities in its text; other columns stay as they are.
 
-    If two entities would share a surrogate, the next key is derived and checked, up to
-    ``attempts`` times; then an error is raised.  Null texts stay null.
+    Null texts stay null.
     """
-    found = entities(docs, text)
-    for attempt in range(attempts):
-        own = f"{key}#{attempt}"
-        if clashes(found, own).isEmpty():
-            break
-    else:
-        raise ValueError(f"no key without clashing surrogates in {attempts} attempts")
+    found = store(entities(docs, text), "entities")
+    clashing = longer_names(found, key)
+    discard(found)
     t = F.col(f"`{text}`")
-    replaced = _exchanged(t, ANY, lambda e: surrogate(e, own))
+    replaced = _exchanged(t, ANY, lambda e: surrogate(e, key, clashing))
 
     def with_mentions(names: Column) -> Column:
-        """The text between entities also loses the names that stand after a title elsewhere."""
+        """The text between entities also loses the names detected elsewhere in it."""
         def mention(x: Column) -> Column:
-            return F.when(F.array_contains(names, F.lower(x)), part_surrogate(x, own)).otherwise(x)
+            return F.when(F.array_contains(names, F.lower(x)), part_surrogate(x, key, clashing)).otherwise(x)
 
-        between = F.transform(F.split(t, ANY, -1), lambda x: _exchanged(x, PART, mention))
-        instead = F.transform(F.regexp_extract_all(t, F.lit(ANY), F.lit(0)), lambda e: surrogate(e, own))
+        between = F.transform(F.split(t, ANY, -1), lambda x: _exchanged(x, MENTION, mention))
+        instead = F.transform(F.regexp_extract_all(t, F.lit(ANY), F.lit(0)), lambda e: surrogate(e, key, clashing))
         return F.array_join(F.zip_with(between, instead, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
 
-    titled = F.regexp_extract_all(t, F.lit(PATTERNS["name"]), F.lit(0))
+    titled = F.regexp_extract_all(t, F.lit(f"{PATTERNS['name']}|{PERSON}"), F.lit(0))
     names = F.array_distinct(F.flatten(F.transform(titled, lambda e: F.transform(_name_parts(e), F.lower))))
     named = _let(names, with_mentions)
-    return docs.withColumn(text, F.when(t.rlike(TITLE), named).when(t.rlike(HINT), replaced).otherwise(t))
+    return docs.withColumn(text, F.when(t.rlike(f"{TITLE}|{PERSON}"), named).when(t.rlike(HINT), replaced).otherwise(t))

@@ -197,6 +197,34 @@ def test_names_keep_their_surrogates_without_a_title(spark):
     assert re.fullmatch(rf"Prof. Dr. {smith}, Господин (\w+). \1", out[2]) and "Иванов" not in out[2]
 
 
+def test_names_without_titles_addresses_and_dates(spark):
+    # All names, numbers and addresses are made up for the test.
+    texts = [
+        "Jane Smith came. Smith left, and Jane too.", "Call 030 1234567 or 2001:db8:0:1::7, now 12:30:45.", "Born on 12.03.1980, DOB: 1980-03-12; on 2020-01-02 rain.",
+        "12 Main Street, Hauptstraße 12.", "Mrs. 王 and 王, Dr. Παππάς, Mr. Will Young. Will you come? Then Will came.", "Mr. Luca met Mrs. Carmen, and Will you Come Here 2020",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = {r.doc_id: r.text for r in privacy.replace(docs, "key").collect()}
+    jane, smith = re.fullmatch(r"(\w+a) (\w+n) came. \2 left, and \1 too.", out[0]).groups()
+    assert {jane, smith}.isdisjoint({"Jane", "Smith"})
+    assert re.fullmatch(r"Call 0\d\d \d{7} or 2001:db8:[0-9a-f:]{29}, now 12:30:45.", out[1]) and "1234567" not in out[1]
+    day, month, year = re.fullmatch(r"Born on (\d\d).(\d\d).(\d{4}), DOB: \3-\2-\1; on 2020-01-02 rain.", out[2]).groups()
+    assert (day, month, year) != ("12", "03", "1980")
+    assert re.fullmatch(r"1\d (?!Main)\w+ Street, (?!Haupt)\w+straße 1\d.", out[3])
+    assert re.fullmatch(r"Mrs. (?!王)([一-鿿]{3}) and \1, Dr. [Α-Ωα-ω]+, Mr. (?!Will)(\w+) \w+. Will you come\? Then \2 came.", out[4])
+    assert re.fullmatch(r"Mr. \w+n met Mrs. \w+na, and Will you Come Here 2020", out[5])
+
+
+def test_names_that_share_a_surrogate_get_longer_ones(spark, monkeypatch):
+    # One syllable's worth of letters makes most of the made-up names clash.
+    monkeypatch.setattr(privacy, "_syllables", lambda digest, letters, start: F.substring(digest, start + 1, 1 if start == 0 else 14))
+    names = ["".join(chr(97 + (i // 26 ** k) % 26) for k in range(3)) for i in range(0, 9000, 90)]
+    docs = spark.createDataFrame([(i, f"Mr. X{n}") for i, n in enumerate(names)], "doc_id long, text string")
+    for listed in (10_000, 5):  # few clashes are listed, many make all names longer
+        monkeypatch.setattr(privacy, "LISTED", listed)
+        assert len({r.text for r in privacy.replace(docs, "key").collect()}) == len(names)
+
+
 def test_long_account_numbers_are_replaced_whole(spark):
     # The account numbers are made up for the test.
     numbers = ["XX12" + "3456" * 4, "XX12" + "3456" * 6, "XX12" + "3456" * 7 + "789"]
