@@ -3,9 +3,14 @@
 Each vector is cut in two halves and each half has its own codebook, so a few codewords
 make a fine grid of cells.  A search goes through the cells in order of their least
 possible distance, one sorted sequence per half, and stops where no closer vector can be:
-the cosine threshold is a distance, and a cell's border is a bound on it.  Its recall is
-therefore complete whatever the codebooks, which are fitted on a bounded sample.  What
-the visited cells hold is verified by cosine in double precision.
+the cosine threshold is a distance, and a cell's border is a bound on it.  Two vectors on
+either side of a border are at least as far apart as both are from it together, so one of
+them is within half the squared distance, and it suffices that this one finds the other.
+Recall is therefore complete whatever the codebooks, which are fitted on a bounded sample.
+What the visited cells hold is verified by cosine in double precision.
+
+The number of codewords grows with the square root of the largest label's rows: a vector
+then visits more cells in a larger table, but compares itself with a smaller share of it.
 
 Equal vectors are compared once and counted as often as they occur.  Cells are compared
 in blocks of bounded size that return counts and a spanning forest, never all pairs.
@@ -13,21 +18,31 @@ in blocks of bounded size that return counts and a spanning forest, never all pa
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.operators.components import connected_components
 from newsflow.session import store
 
-CODEWORDS = 16
+#: A grid has one cell for so many rows of the largest label, but at least ``MIN_CODEWORDS`` codewords
+#: per half.  Visiting a cell costs as much as hundreds of comparisons, so cells should not be small.
+ROWS_PER_CELL = 128
+MIN_CODEWORDS = 4
 SAMPLE = 20_000
 BLOCK_ROWS = 2048
 
 
+def codewords_for(rows: int) -> int:
+    """Codewords per half for a label of ``rows`` different vectors."""
+    return max(MIN_CODEWORDS, math.ceil(math.sqrt(rows / ROWS_PER_CELL)))
+
+
 def codebook(x: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
     """``k`` centres of the rows of ``x``, at most as many as there are different rows."""
     x = np.unique(x, axis=0)
@@ -43,8 +58,12 @@ def _distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def _bounds(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Nearest codeword of each row, and its least squared distance to the region of every codeword."""
-    d = _distances(x, centres)
+    """Nearest codeword of each row, and its least squared distance to the region of every codeword.
+
+    A row's result must not depend on the rows beside it, as a matrix product's last bits
+    do: whether a vector visits a cell is decided again where pairs are counted.
+    """
+    d = np.stack([((x - c) ** 2).sum(axis=1) for c in centres], axis=1)
     own = d.argmin(axis=1)
     between = np.sqrt(_distances(centres, centres))[own]
     gap = (d - d[np.arange(len(x)), own][:, None]) / np.maximum(2 * between, 1e-12)
@@ -71,14 +90,32 @@ def visited(x: np.ndarray, books: tuple[np.ndarray, np.ndarray], reach: float) -
     return own1 * len(books[1]) + own2, np.concatenate(rows), np.concatenate(cells)
 
 
-def _compare(threshold: float):
+def visits(x: np.ndarray, others: np.ndarray, books: tuple[np.ndarray, np.ndarray], reach: float) -> np.ndarray:
+    """Matrix of whether each row of ``x`` visits the own cell of each of the ``others``."""
+    half = books[0].shape[1]
+    low1, low2 = _bounds(x[:, :half], books[0])[1], _bounds(x[:, half:], books[1])[1]
+    own1, own2 = _bounds(others[:, :half], books[0])[0], _bounds(others[:, half:], books[1])[0]
+    return low2[:, own2] <= reach - low1[:, own1]
+
+
+def _books(shared: Broadcast, dims: int) -> tuple[np.ndarray, np.ndarray]:
+    """The codebooks for vectors of this length; a length that the sample has not seen is one cell."""
+    return shared.value.get(dims) or (np.zeros((1, dims // 2)), np.zeros((1, dims - dims // 2)))
+
+
+def _compare(threshold: float, shared: Broadcast, reach: float):
     def run(block: pa.Table) -> pa.Table:
         ids, copies, asks = (block[c].to_numpy() for c in ("id", "copies", "asks"))
         x = np.vstack([v.values.to_numpy() for v in block["unit"]])
         p, m = np.flatnonzero(asks), np.flatnonzero(~asks)
         linked = (x[p] @ x[m].T >= threshold) & (ids[p][:, None] != ids[m])
-        links = linked @ copies[m]
+        counts = np.zeros(len(ids), np.int64)
+        counts[p] = linked @ copies[m]
         a, b = np.nonzero(linked)
+        if len(a):  # who does not ask in return learns of the link here
+            p1, m1 = np.unique(a), np.unique(b)
+            silent = ~visits(x[m[m1]], x[p[p1]], _books(shared, x.shape[1]), reach)
+            counts[m[m1]] = (silent & linked[np.ix_(p1, m1)].T) @ copies[p[p1]]
         root = ids.copy()
         while len(a):  # the smallest id spreads along the links
             low = np.minimum(root[p[a]], root[m[b]])
@@ -87,21 +124,20 @@ def _compare(threshold: float):
             np.minimum.at(root, m[b], low)
             if (root == before).all():
                 break
-        counts = np.zeros(len(ids), np.int64)
-        counts[p] = links
         told = (counts > 0) | (root != ids)
         return pa.table({"id": ids[told], "links": counts[told], "root": root[told]})
 
     return run
 
 
-def near_duplicates(vectors: DataFrame, threshold: float = 0.98, codewords: int = CODEWORDS) -> DataFrame:
+def near_duplicates(vectors: DataFrame, threshold: float = 0.98, codewords: int | None = None) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for every row of ``vectors (vec_id, embedding, label)``.
 
     Only vectors of the same label and length are compared.  ``n_links`` counts the other
     vectors with cosine >= ``threshold``; ``component_id`` is the smallest vec_id reachable
     by links and ``kept`` marks it.  A null label, and a vector that is null, empty, zero or
-    has a null or non-finite component, links with nothing.
+    has a null or non-finite component, links with nothing.  ``codewords`` per half follow
+    from the table's size unless given; they change the work, not the result.
     """
     v = F.col("embedding").cast("array<double>")
     size = F.sqrt(F.aggregate(v, F.lit(0.0), lambda a, b: a + b * b))
@@ -111,13 +147,16 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.98, codewords: int
     rows = store(rows.select("vec_id", "label", "unit"), "vectors")
     distinct = rows.where("unit is not null").groupBy("label", "unit").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"))
     distinct = store(distinct.withColumn("dims", F.size("unit")), "distinct")
+    if codewords is None:
+        largest = distinct.groupBy("label", "dims").count().agg(F.max("count")).first()[0]
+        codewords = codewords_for(largest or 0)
     sample = distinct.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("dims", "unit").toPandas()
     books = {}
     for d, part in sample.groupby("dims"):
         x = np.vstack(part["unit"])
         books[int(d)] = codebook(x[:, :d // 2], codewords), codebook(x[:, d // 2:], codewords)
     shared = vectors.sparkSession.sparkContext.broadcast(books)
-    reach = 2 - 2 * threshold + 1e-9
+    reach = 1 - threshold + 1e-9  # half the squared distance of two unit vectors
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,9 +164,7 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.98, codewords: int
             for d in np.unique(dims):
                 at = np.flatnonzero(dims == d)
                 x = np.vstack([batch.column(2)[int(i)].values.to_numpy() for i in at])
-                # A length that the sample has not seen is one cell.
-                empty = np.zeros((1, d // 2)), np.zeros((1, d - d // 2))
-                own, rows, cells = visited(x, shared.value.get(int(d), empty), reach)
+                own, rows, cells = visited(x, _books(shared, int(d)), reach)
                 ids = batch.column(0).to_numpy()[at]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate([ids, ids[rows]])), pa.array(np.concatenate([own, cells]).astype(np.int32)),
@@ -145,7 +182,7 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.98, codewords: int
         "id", "label", "dims", "cell", "asks", "copies",
         F.when(F.col("asks"), F.col("other")).otherwise(F.col("own")).alias("h"), F.when(F.col("asks"), F.col("own")).otherwise(F.col("other")).alias("a"),
     ).join(distinct.select("id", "unit"), "id")
-    found = store(blocks.groupBy("label", "dims", "cell", "h", "a").applyInArrow(_compare(threshold), "id bigint, links bigint, root bigint"), "links")
+    found = store(blocks.groupBy("label", "dims", "cell", "h", "a").applyInArrow(_compare(threshold, shared, reach), "id bigint, links bigint, root bigint"), "links")
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     roots = connected_components(found.select(F.col("id").alias("src"), F.col("root").alias("dst")))
     known = distinct.join(links, "id", "left").join(roots, "id", "left").select(

@@ -169,6 +169,40 @@ def test_near_duplicate_embeddings(spark):
     assert links == {1: (2, 1), 2: (2, 1), 3: (3, 1), 10: (1, 1)} | {i: (0, i) for i in (4, 5, 6, 7, 8, 9)}
 
 
+def clustered_vectors(rng: np.random.Generator, n: int) -> np.ndarray:
+    """Unit vectors, half of them around a few centres so closely that many pairs are near the threshold."""
+    centres = rng.normal(size=(max(2, n // 40), 16))
+    x = np.vstack([rng.normal(size=(n - n // 2, 16)), centres[rng.integers(len(centres), size=n // 2)] + rng.normal(scale=0.14, size=(n // 2, 16))])
+    return x / np.linalg.norm(x, axis=1)[:, None]
+
+
+@pytest.mark.parametrize("codewords", [None, 1, 12])
+def test_embedding_links_equal_brute_force(spark, codewords):
+    rng = np.random.default_rng(5)
+    x = clustered_vectors(rng, 600)
+    x[50:60] = x[-1]  # copies of a vector with many links
+    labels = rng.integers(2, size=len(x))
+    near = (x @ x.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(x), dtype=bool)
+    component = np.arange(len(x))
+    for _ in range(len(x)):
+        component = np.minimum(component, np.where(near, component, len(x)).min(axis=1))
+    assert near.sum() > 1000
+    rows = [(i, v.tolist(), int(label)) for i, (v, label) in enumerate(zip(x, labels))]
+    out = embeddings.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), codewords=codewords)
+    assert sorted(map(tuple, out.collect())) == [(i, int(near[i].sum()), int(c), bool(c == i)) for i, c in enumerate(component)]
+
+
+def test_a_larger_table_compares_a_smaller_share():
+    shares = []
+    for n in (1000, 16_000):
+        x = clustered_vectors(np.random.default_rng(6), n)
+        k = embeddings.codewords_for(n)
+        books = embeddings.codebook(x[:, :8], k), embeddings.codebook(x[:, 8:], k)
+        own, _, cells = embeddings.visited(x, books, 0.02)
+        shares.append(np.bincount(own, minlength=cells.max() + 1)[cells].sum() / n ** 2)
+    assert shares[1] < shares[0] / 2
+
+
 def test_surrogates_keep_type_and_identity(spark):
     texts = ["mail a.b@c.example.com or A.B@C.EXAMPLE.COM.", "call +1 (301) 555-0346 or +1 (301) 555-0347", "at 10.1.2.3, Mrs. Smith", "nothing here", None]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
