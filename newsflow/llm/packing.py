@@ -29,8 +29,8 @@ from newsflow.session import work_dir
 
 #: Ranks within one length are counted in this many parts, so that a frequent length is no single task's work.
 RANK_PARTS = 256
-#: Words encoded in one call, whose results are large, and words remembered by a task.
-TOGETHER, REMEMBERED = 2048, 200_000
+#: Words encoded in one call, whose results are large.
+TOGETHER = 2048
 
 
 @functools.lru_cache(maxsize=2)
@@ -46,7 +46,7 @@ def _table(definition: str) -> WordTable:
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         return np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum())), lengths
 
-    return WordTable(encode, REMEMBERED)
+    return WordTable(encode)
 
 
 def pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 1024) -> DataFrame:
