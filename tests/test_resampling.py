@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from newsflow.plans import backtest, tuning, versions
 from newsflow.plans.features import FeatureBundle, FeatureSettings, fit_features, labelled_rows
-from newsflow.plans.models import LRSettings, lr_train, nb_train, predict
+from newsflow.plans.models import LRSettings, few_partitions, lr_train, nb_train, predict
 from newsflow.plans.training import fit_models, read_metrics_log
 
 
@@ -96,3 +96,9 @@ def test_promotion_switches_only_to_better_models(spark, scratch):
     assert store.load("nb")[1].numClasses >= 2
     with pytest.raises(ValueError):
         versions.ModelStore(spark, f"{scratch}/empty-store").go_back("nb")
+
+
+def test_what_a_fit_shuffles_does_not_grow_with_the_partitions(spark):
+    rows = spark.range(100).repartition(50)
+    assert few_partitions(rows).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert few_partitions(rows).count() == 100
