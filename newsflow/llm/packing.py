@@ -16,7 +16,6 @@ import functools
 import os
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +23,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from newsflow.llm.words import WordTable, encode_texts
+from newsflow.llm.words import WordTable, encode_texts, gather
 from newsflow.session import work_dir
 
 #: Ranks within one length are counted in this many parts, so that a frequent length is no single task's work.
 RANK_PARTS = 256
-#: Words encoded in one call, whose results are large, and words remembered by a task.
-TOGETHER, REMEMBERED = 2048, 200_000
+#: Words encoded in one call, and words remembered by a task.
+TOGETHER, REMEMBERED = 4096, 200_000
 
 
 @functools.lru_cache(maxsize=2)
@@ -38,17 +37,44 @@ def _table(definition: str) -> WordTable:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; more threads only wait for each other
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
+    [line_break] = tokenizer.encode("\n", add_special_tokens=False).ids
 
     def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = []
-        for i in range(0, len(words), TOGETHER):
-            ids += [e.ids for e in tokenizer.encode_batch_fast(words[i:i + TOGETHER], add_special_tokens=False)]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum())), lengths
+        """Words are encoded as the lines of one text, white space word by word."""
+        blank = np.fromiter(map(str.isspace, words), bool, len(words))
+        lines = [w for w in words if not w.isspace()]
+        ids, lengths = [], []
+        for i in range(0, len(lines), TOGETHER):
+            text = "\n".join(lines[i:i + TOGETHER]) + "\n"
+            found = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+            ends = np.flatnonzero(found == line_break)
+            ids.append(found[found != line_break])
+            lengths.append(np.diff(ends, prepend=-1) - 1)
+        for w in words if blank.any() else ():
+            if w.isspace():
+                ids.append(np.array(tokenizer.encode(w, add_special_tokens=False).ids, np.uint32))
+                lengths.append(np.array([len(ids[-1])]))
+        place = np.argsort(np.argsort(blank, kind="stable"))  # of each word in what was encoded
+        size = np.concatenate(lengths)
+        return gather(np.concatenate(ids), (np.cumsum(size) - size)[place], size[place]), size[place]
 
     return WordTable(encode, REMEMBERED)
 
 
+def cut(batches: Iterator[pa.RecordBatch], table: WordTable, end_id: int, capacity: int) -> Iterator[pa.RecordBatch]:
+    """The pieces of batches of ``(doc_id, text)``."""
+    end = np.array([end_id], "<u4").tobytes()
+    for batch in (b for b in batches if b.num_rows):
+        rows: list[tuple] = []
+        for doc, ids in zip(batch.column(0).to_pylist(), encode_texts(batch.column(1).to_pylist(), table), strict=True):
+            ids += end
+            n = len(ids) // 4
+            cuts = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
+            rows += [(doc, k, a, b - a, ids[4 * a:4 * b]) for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]
+        kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], ["doc_id", "piece", "start", "length", "ids"])
+
+
 def pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 1024) -> DataFrame:
     """``(doc_id, piece, start, length, ids binary)``: the documents' tokens in pieces of at most ``capacity``.
 
@@ -59,18 +85,7 @@ def pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 1024) -
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = np.array([end_id], "<u4").tobytes()
-        table = _table(definition.value)
-        for batch in batches:
-            rows: list[tuple] = []
-            for doc, ids in zip(batch.column(0).to_pylist(), encode_texts(batch.column(1).to_pylist(), table), strict=True):
-                ids += end
-                n = len(ids) // 4
-                cuts = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
-                rows += [(doc, k, a, b - a, ids[4 * a:4 * b]) for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]
-            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
-            columns = zip(*rows, strict=True) if rows else [[]] * 5
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["doc_id", "piece", "start", "length", "ids"])
+        return cut(batches, _table(definition.value), end_id, capacity)
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -117,7 +118,7 @@ def _words(group: list[tuple[int, str]]) -> tuple[list[str], np.ndarray, list[tu
     points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32).copy()
     points[ends] = 0x110000
     starts = word_starts(points)
-    size = 1 << int(len(points)).bit_length()
+    size = max(1 << GROUP_CHARS.bit_length(), 1 << int(len(points)).bit_length())  # nearly always the same, so held once
     up, down = powers(size)
     total = np.zeros(len(points) + 1, np.uint64)
     np.cumsum(_tables()[1][points] * up[:len(points)], out=total[1:])
@@ -146,23 +147,34 @@ def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
 
 
 class WordTable:
-    """Ids of words already encoded, in flat arrays; starts afresh when it holds ``limit`` words."""
+    """Ids of words already encoded, in flat arrays; beyond ``limit`` words, only those often looked up stay."""
 
     def __init__(self, encode, limit: int = 400_000):
         self.encode, self.limit = encode, limit
-        self._clear()
-
-    def _clear(self) -> None:
         self.rows: dict[str, int] = {}
         self.ids = np.zeros(1 << 16, np.uint32)
         self.used = 0
         self.starts = np.zeros(1 << 14, np.int64)
         self.lengths = np.zeros(1 << 14, np.int64)
+        self.times = np.zeros(1 << 14, np.int64)
+
+    def _forget(self) -> None:
+        """Keep the words looked up most often, at most half of ``limit`` and none seen only once."""
+        times = self.times[:len(self.rows)]
+        often = np.argsort(-times, kind="stable")[:self.limit // 2]
+        stay = np.zeros(len(times), bool)
+        stay[often[times[often] > 1]] = True
+        self.rows = {w: i for i, w in enumerate(compress(self.rows, stay.tolist()))}
+        n, lengths = len(self.rows), self.lengths[:len(stay)][stay]
+        ids = gather(self.ids, self.starts[:len(stay)][stay], lengths)
+        self.used = len(ids)
+        self.ids[:self.used] = ids
+        self.starts[:n], self.lengths[:n], self.times[:n] = np.cumsum(lengths) - lengths, lengths, times[stay] // 2
 
     def look_up(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Start and length of each word's ids in ``ids``; new words are encoded together."""
+        """Start and length of each distinct word's ids in ``ids``; new words are encoded together."""
         if len(self.rows) > self.limit:
-            self._clear()
+            self._forget()
         rows = self.rows
         new = [w for w in words if w not in rows]
         if new:
@@ -170,12 +182,14 @@ class WordTable:
             n = len(rows)
             rows.update(zip(new, range(n, n + len(new)), strict=True))
             self.ids = _room(self.ids, self.used, len(ids))
-            self.starts, self.lengths = (_room(a, n, len(new)) for a in (self.starts, self.lengths))
+            self.starts, self.lengths, self.times = (_room(a, n, len(new)) for a in (self.starts, self.lengths, self.times))
+            self.times[n:n + len(new)] = 0
             self.ids[self.used:self.used + len(ids)] = ids
             self.lengths[n:n + len(new)] = lengths
             self.starts[n:n + len(new)] = self.used + np.cumsum(lengths) - lengths
             self.used += len(ids)
         at = np.fromiter(map(rows.__getitem__, words), np.int64, len(words))
+        self.times[at] += 1
         return self.starts[at], self.lengths[at]
 
 

@@ -13,9 +13,11 @@ import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from newsflow.llm import bpe, embeddings, html, packing, privacy, quality, similarity, toxicity, warc
 from newsflow.llm.words import WordTable, encode_texts
@@ -41,6 +43,33 @@ def test_encoding_equals_tiktoken():
         assert [np.frombuffer(x, "<u4").tolist() for x in found] == [expected.encode_ordinary(t or "") for t in texts]
 
 
+def test_frequent_words_are_encoded_once():
+    encoded: list[str] = []
+
+    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoded.extend(words)
+        return np.array([len(w) for w in words], np.uint32), np.ones(len(words), np.int64)
+
+    table = WordTable(encode, 20)
+    for i in range(30):
+        [ids] = encode_texts([f"the {'x' * i} {'y' * i} {'z' * i} end"], table)
+        assert np.frombuffer(ids, "<u4").sum() == 3 * i + 10
+    assert len(table.rows) < 30
+    assert encoded.count("the") == encoded.count(" end") == 1
+
+
+def test_pieces_hold_the_tokens_of_their_documents():
+    definition = open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).read()
+    tokenizer = Tokenizer.from_str(definition)
+    texts = odd_texts(1200)
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(len(texts)), "text": texts})
+    out = list(packing.cut(iter([batch]), packing._table(definition), 2, 16))
+    found: dict[int, list[int]] = {}
+    for doc, ids in ((r["doc_id"], r["ids"]) for b in out for r in b.to_pylist()):
+        found.setdefault(doc, []).extend(np.frombuffer(ids, "<u4").tolist())
+    assert list(found.values()) == [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for t in texts]
+
+
 def test_decoding_returns_the_text(spark):
     path = "file://" + os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     tokens = bpe.read_ranks(spark, path)
