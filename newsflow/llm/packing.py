@@ -30,6 +30,8 @@ from newsflow.session import work_dir
 RANK_PARTS = 256
 #: Words encoded in one call, and words remembered by a task.
 TOGETHER, REMEMBERED = 4096, 200_000
+#: Documents whose tokens a task holds at the same time.
+SLICE = 500
 
 
 @functools.lru_cache(maxsize=2)
@@ -62,9 +64,9 @@ def _table(definition: str) -> WordTable:
 
 
 def cut(batches: Iterator[pa.RecordBatch], table: WordTable, end_id: int, capacity: int) -> Iterator[pa.RecordBatch]:
-    """The pieces of batches of ``(doc_id, text)``."""
+    """The pieces of batches of ``(doc_id, text)``, for at most SLICE documents at a time."""
     end = np.array([end_id], "<u4").tobytes()
-    for batch in (b for b in batches if b.num_rows):
+    for batch in (b.slice(i, SLICE) for b in batches for i in range(0, b.num_rows, SLICE)):
         rows: list[tuple] = []
         for doc, ids in zip(batch.column(0).to_pylist(), encode_texts(batch.column(1).to_pylist(), table), strict=True):
             ids += end

@@ -58,12 +58,13 @@ def test_frequent_words_are_encoded_once():
     assert encoded.count("the") == encoded.count(" end") == 1
 
 
-def test_pieces_hold_the_tokens_of_their_documents():
+def test_pieces_hold_the_tokens_of_few_documents_at_a_time():
     definition = open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).read()
     tokenizer = Tokenizer.from_str(definition)
     texts = odd_texts(1200)
     batch = pa.RecordBatch.from_pydict({"doc_id": range(len(texts)), "text": texts})
     out = list(packing.cut(iter([batch]), packing._table(definition), 2, 16))
+    assert max(len(set(b["doc_id"].to_pylist())) for b in out) <= packing.SLICE < len(texts)
     found: dict[int, list[int]] = {}
     for doc, ids in ((r["doc_id"], r["ids"]) for b in out for r in b.to_pylist()):
         found.setdefault(doc, []).extend(np.frombuffer(ids, "<u4").tolist())
