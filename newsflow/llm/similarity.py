@@ -11,7 +11,7 @@ Empty parts would be shared by chance, so they give no signature, and a set that
 with too few signatures deals its elements anew into more parts, which both sets of such a
 pair do.
 
-Candidates are verified on the full sets.  As only connected groups are asked for, a pair
+Candidates whose sketches do not rule it out are verified on the full sets.  As only connected groups are asked for, a pair
 needs no test once both sets are known to be in one group.  First everything that shares a
 signature is compared with the best-connected set there; a group of thousands of near
 copies thus costs thousands of comparisons, not millions.  What is still apart is compared
@@ -170,6 +170,12 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(held[:1]), pa.array(held[1:])], ["signature", "node"])
 
 
+def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``(node, text)`` of the nodes in ``wanted (doc_id, node)``."""
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text").join(bounded_broadcast(wanted, BROADCAST_ROWS), "doc_id")
+    return texts.select("node", "text")
+
+
 def _sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """``(node, items)``: the full sets of the nodes in ``wanted (doc_id, node)``."""
 
@@ -178,18 +184,20 @@ def _sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
             items = [shingles(t.as_py(), width).view(np.int64) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(items, pa.list_(pa.int64()))], ["node", "items"])
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text").join(bounded_broadcast(wanted, BROADCAST_ROWS), "doc_id")
-    return texts.select("node", "text").mapInArrow(run, "node bigint, items array<bigint>")
+    return _texts(docs, wanted).mapInArrow(run, "node bigint, items array<bigint>")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose sets are similar enough, as edges ``(src, dst)``."""
-    sizes = sets.select("node", F.size("items").alias("n"))
-    near = pairs.join(sizes.toDF("a", "na"), "a").join(sizes.toDF("b", "nb"), "b")
-    near = near.where(F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent).select("a", "b")
+def _linked(near: DataFrame, docs: DataFrame, first: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose full sets are similar enough, as edges ``(src, dst)``; ``first`` has a ``doc_id`` for each node."""
+    near = store(near, "near")
+    wanted = near.select(F.col("a").alias("node")).unionByName(near.select(F.col("b").alias("node"))).distinct()
+    sets = store(_sets(docs, first.join(wanted, "node"), width), "sets")
     both = near.join(sets.toDF("a", "sa"), "a").join(sets.toDF("b", "sb"), "b")
     common = F.size(F.array_intersect("sa", "sb"))
-    return both.where(100 * common >= percent * (F.size("sa") + F.size("sb") - common)).select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    similar = both.where(100 * common >= percent * (F.size("sa") + F.size("sb") - common))
+    edges = store(similar.select(F.col("a").alias("src"), F.col("b").alias("dst")), "links")
+    discard(sets)
+    return edges
 
 
 def _repeats(rows: DataFrame) -> DataFrame:
@@ -207,11 +215,36 @@ def sketch(items: np.ndarray) -> np.ndarray:
     return np.packbits(bits.astype(np.uint8))
 
 
-def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        items = [x.values.to_numpy().view(U) for x in batch.column(1)]
-        columns = [batch.column(0), pa.array([len(x) for x in items], pa.int64()), pa.array([sketch(x).tobytes() for x in items], pa.binary())]
-        yield pa.RecordBatch.from_arrays(columns, ["node", "n", "sketch"])
+def _sketches(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """``(node, n, sketch)``: size and sketch of the sets of the nodes in ``wanted (doc_id, node)``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, sketches = [], []
+            for text in batch.column(1):
+                items = shingles(text.as_py(), width)
+                sizes.append(len(items))
+                sketches.append(sketch(items).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(sketches, pa.binary())], ["node", "n", "sketch"])
+
+    return _texts(docs, wanted).mapInArrow(run, "node bigint, n bigint, sketch binary")
+
+
+def _possible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` that can be linked by size and sketch."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch[c].to_pylist()), U).reshape(batch.num_rows, SKETCH_BITS // 64) for c in ("sa", "sb"))
+            apart = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
+            fits = apart * (100 + percent) <= batch["n"].to_numpy() * (100 - percent)
+            yield batch.select(["a", "b"]).filter(pa.array(fits))
+
+    sizes = sketches.select("node", "n")
+    near = pairs.join(sizes.toDF("a", "na"), "a").join(sizes.toDF("b", "nb"), "b")
+    near = near.where(F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent).select("a", "b", (F.col("na") + F.col("nb")).alias("n"))
+    bits = sketches.select("node", "sketch")
+    return near.join(bits.toDF("a", "sa"), "a").join(bits.toDF("b", "sb"), "b").mapInArrow(run, "a bigint, b bigint")
 
 
 def _near(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -251,14 +284,17 @@ def _near(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Record
         yield pairs(held)
 
 
-def _groups(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``(node, root)`` of all nodes linked to another; ``shared`` has ``(signature, node)``."""
+def _groups(shared: DataFrame, docs: DataFrame, first: DataFrame, width: int, percent: int) -> DataFrame:
+    """``(node, root)`` of all nodes linked to another; ``shared`` has ``(signature, node)``, ``first`` a ``doc_id`` for each node."""
+    # Most sets that share a signature are not alike.  Sketches tell, so full sets are made for the others only.
+    sketches = store(_sketches(docs, first.join(shared.select("node").distinct(), "node"), width), "sketches")
+
     # First, all sets at a signature are compared with the one that shares most with others.
     n = F.count(F.lit(1)).over(Window.partitionBy("signature"))
     degree = shared.withColumn("n", n).groupBy("node").agg(F.sum("n").alias("degree"))
     center = shared.join(degree, "node").groupBy("signature").agg(F.max(F.struct("degree", "node")).alias("c")).select("signature", F.col("c.node").alias("b"))
     pairs = shared.join(center, "signature").where("node != b").select(F.col("node").alias("a"), "b").distinct()
-    edges = store(_linked(pairs, sets, percent), "links")
+    edges = _linked(_possible(pairs, sketches, percent), docs, first, width, percent)
     roots = store(connected_components(edges).toDF("node", "root"), "roots")
 
     # Then whatever is still apart, in blocks of bounded size.
@@ -266,7 +302,6 @@ def _groups(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     sizes = known.groupBy("signature", "root").agg(F.count(F.lit(1)).alias("m"))
     mixed = sizes.groupBy("signature").agg(F.max(F.struct("m", "root")).alias("r"), F.sum("m").alias("m"), F.count(F.lit(1)).alias("roots")).where("roots > 1")
     mixed = mixed.select("signature", F.col("r.root").alias("largest"), F.ceil(F.col("m") / BLOCK_ROWS).cast("int").alias("blocks"))
-    sketches = sets.select("node", "items").mapInArrow(_sketches, "node bigint, n bigint, sketch binary")
     side = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     rows = known.join(mixed, "signature").select("signature", "node", "root", (F.col("root") == F.col("largest")).alias("main"), side.alias("side"), "blocks")
     dealt = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
@@ -274,7 +309,7 @@ def _groups(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     ).join(sketches, "node")
     blocks = dealt.repartition("signature", "low", "high").sortWithinPartitions("signature", "low", "high")
     near = blocks.mapInArrow(lambda b: _near(b, percent), "a bigint, b bigint").distinct()
-    found = store(_linked(near, sets, percent), "links")
+    found = _linked(near, docs, first, width, percent)
     if found.isEmpty():
         return roots
     return connected_components(edges.unionByName(found)).toDF("node", "root")
@@ -294,9 +329,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     flat = signed.select(F.explode("signatures").alias("signature"), "node")
     shared = _repeats(flat)
     discard(signed)  # the signatures take more room than all that follows
-    wanted = shared.select("node").distinct()
-    sets = store(_sets(docs, first.join(wanted, "node"), width), "sets")
-    roots = _groups(shared, sets, percent)
+    roots = _groups(shared, docs, first, width, percent)
     named = first.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     groups = named.join(smallest, "root").select("node", "component_id")
